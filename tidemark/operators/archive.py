@@ -47,11 +47,12 @@ def _clean(value, fill):
 def apply_file_decisions(rows: DataFrame, decisions: DataFrame) -> DataFrame:
     """Join rows with the per-file decision table and apply every decision.
 
-    ``decisions`` has stream_id, file_name, file_seq, drop_first, fills,
+    Only rows of the file's earliest landing are kept. ``decisions`` has
+    stream_id, file_name, file_seq, landed_at, drop_first, fills,
     plans, drop_scalars and drop_vectors.
     """
     joined = rows.join(decisions, G.FILE_KEY, "inner")
-    kept = joined.where(~(F.col("drop_first") & (F.col("row_idx") == 0)))
+    kept = joined.where(~(F.col("drop_first") & (F.col("row_idx") == 0)) & (F.col("ingested_at") == F.col("landed_at")))
     fills = F.col("fills")
     scalars = F.transform_values("scalars", lambda k, v: _clean(v, F.try_element_at(fills, k)))
     scalars = F.map_filter(scalars, lambda k, v: ~F.coalesce(F.array_contains(F.col("drop_scalars"), k), F.lit(False)))
@@ -97,13 +98,13 @@ def file_decisions(files: DataFrame, seams: DataFrame, observations: DataFrame,
     fills = V.fill_values(granule_attrs)
     seam_flag = seams.select(*G.FILE_KEY, F.lit(True).alias("_seam"))
     empty = F.array().cast("array<string>")
-    return (files.select(*G.FILE_KEY, "file_seq")
+    return (files.select(*G.FILE_KEY, "file_seq", "landed_at")
             .join(seam_flag, G.FILE_KEY, "left")
             .join(drops, G.FILE_KEY, "left")
             .join(wrong_map, G.FILE_KEY, "left")
             .join(plan_maps, G.FILE_KEY, "left")
             .join(fills, G.FILE_KEY, "left")
-            .select(*G.FILE_KEY, "file_seq",
+            .select(*G.FILE_KEY, "file_seq", "landed_at",
                     F.coalesce(F.col("_seam"), F.lit(False)).alias("drop_first"),
                     "fills", "plans",
                     F.array_union(F.coalesce("drop_both", empty), F.coalesce("not_scalar", empty)).alias("drop_scalars"),
@@ -131,12 +132,14 @@ def build_archive(observations: DataFrame, granule_attrs: DataFrame, prior_files
     files = G.order_files(accepted, order_cols, offset)
     seams = G.seam_drops(files, predecessors)
     decisions = file_decisions(files, seams, observations, granule_attrs)
-    rows = G.landed_rows(observations).join(files.select(*G.FILE_KEY), G.FILE_KEY, "left_semi")
+    rows = G.landed_rows(observations)
     stored = apply_file_decisions(rows, decisions)
     files = files.join(seams.select(*G.FILE_KEY, F.lit(True).alias("drop_first")), G.FILE_KEY, "left") \
         .withColumn("drop_first", F.coalesce("drop_first", F.lit(False)))
-    kept = (rows.join(files.select(*G.FILE_KEY, "file_seq", "drop_first"), G.FILE_KEY)
-            .where(~(F.col("drop_first") & (F.col("row_idx") == 0))).drop("drop_first")
+    kept = (rows.join(files.select(*G.FILE_KEY, "file_seq", "drop_first", F.col("landed_at").alias("_landed")),
+                      G.FILE_KEY)
+            .where(~(F.col("drop_first") & (F.col("row_idx") == 0)) & (F.col("ingested_at") == F.col("_landed")))
+            .drop("drop_first", "_landed")
             .withColumn("time", seconds_since_1900(F.col("time_raw"))))
     return ArchiveBuild(rows=stored, files=files, rejected=rejected, seams=seams, kept=kept,
                         decisions=decisions)

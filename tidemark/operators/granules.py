@@ -58,23 +58,24 @@ def file_landings(observations: DataFrame) -> DataFrame:
 def file_summary(observations: DataFrame) -> DataFrame:
     """Per-file facts needed to validate, order and stitch files.
 
-    Computed from the raw landed rows with fixed-width hash aggregates only
-    (no sort, map-side combine), reading five narrow columns. Copies of a row
-    are resolved inside the aggregates: first_raw is the raw time at row_idx 0
-    and last_raw the raw time at the largest row_idx, each from the earliest
-    landing; n_rows counts distinct row_idx.
+    Two fixed-width hash aggregates with map-side combine, over five narrow
+    columns: first per landing of a file, then per file keeping the earliest
+    landing, so a file landed again later is judged by its first copy only.
+    first_raw is the raw time at row_idx 0, last_raw the raw time at the
+    largest row_idx; n_rows counts distinct row_idx.
     """
-    landing = F.unix_micros("ingested_at")
     rows = observations.where(names_stream(F.col("file_name"), F.col("stream_id")))
-    summary = rows.groupBy(*FILE_KEY).agg(
+    per_landing = rows.groupBy(*FILE_KEY, "ingested_at").agg(
         F.count_distinct("row_idx").alias("n_rows"),
         F.max(bad_time(F.col("time_raw")).cast("int")).cast("boolean").alias("has_bad_time"),
-        F.min_by(F.when(F.col("row_idx") == 0, F.col("time_raw")), F.struct("row_idx", landing)).alias("first_raw"),
-        F.max_by("time_raw", F.struct("row_idx", -landing)).alias("last_raw"),
-        F.min("ingested_at").alias("landed_at"),
+        F.max(F.when(F.col("row_idx") == 0, F.col("time_raw"))).alias("first_raw"),
+        F.max_by("time_raw", "row_idx").alias("last_raw"),
         F.min(seconds_since_1900(F.col("time_raw"))).alias("file_start"),
-        F.max(seconds_since_1900(F.col("time_raw"))).alias("file_end"),
-    )
+        F.max(seconds_since_1900(F.col("time_raw"))).alias("file_end"))
+    facts = ["n_rows", "has_bad_time", "first_raw", "last_raw", "file_start", "file_end"]
+    summary = per_landing.groupBy(*FILE_KEY).agg(
+        F.min_by(F.struct(*facts), "ingested_at").alias("f"), F.min("ingested_at").alias("landed_at"))
+    summary = summary.select(*FILE_KEY, *[F.col(f"f.{c}").alias(c) for c in facts], "landed_at")
     return with_file_name_parts(summary).where(F.col("name_ok"))
 
 
