@@ -112,7 +112,7 @@ def file_decisions(files: DataFrame, seams: DataFrame, observations: DataFrame,
 
 
 def build_archive(observations: DataFrame, granule_attrs: DataFrame, prior_files: DataFrame | None = None,
-                  order_cols: list[str] | None = None) -> ArchiveBuild:
+                  order_cols: list[str] | None = None, skip_files: DataFrame | None = None) -> ArchiveBuild:
     """Load every landed data file of every stream.
 
     With ``prior_files`` (the per-file table of an existing archive: stream_id,
@@ -120,8 +120,12 @@ def build_archive(observations: DataFrame, granule_attrs: DataFrame, prior_files
     stored are skipped, new files are numbered after each stream's stored
     maximum, and the first new file is stitched to the last stored one.
     ``order_cols`` sets the file order (default: start stamp, then name).
+    ``skip_files`` (stream_id, file_name) lists files already judged, such as
+    earlier rejects, which a later landing must not bring back.
     """
     summary = G.file_summary(observations)
+    if skip_files is not None:
+        summary = summary.join(skip_files.select(*G.FILE_KEY), G.FILE_KEY, "left_anti")
     offset = predecessors = None
     if prior_files is not None:
         summary = summary.join(prior_files.select(*G.FILE_KEY), G.FILE_KEY, "left_anti")
