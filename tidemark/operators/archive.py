@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.timecodec import month_label, seconds_since_1900
 from tidemark.operators import granules as G
 from tidemark.operators import variables as V
+from tidemark.session import cut_lineage
 
 ARCHIVE_COLUMNS = ["stream_id", "file_name", "row_idx", "file_seq", "time", "time_raw", "deployment"]
 VARIABLE_COLUMNS = ["obs_id", "lat", "lon", "scalars", "flags", "vectors"]
@@ -92,7 +93,11 @@ def file_decisions(files: DataFrame, seams: DataFrame, observations: DataFrame,
                  .groupBy(*G.FILE_KEY).agg(
                      F.collect_set(F.when(F.col("stored_kind") == "scalar", F.col("variable"))).alias("not_vector"),
                      F.collect_set(F.when(F.col("stored_kind") == "vector", F.col("variable"))).alias("not_scalar")))
-    plans = V.alignment_plans(V.vector_lengths(accepted_rows), V.dimension_labels(granule_attrs), files)
+    lengths = V.vector_lengths(accepted_rows)
+    plans = V.alignment_plans(lengths, V.dimension_labels(granule_attrs), files)
+    widths = (keysets.groupBy(*G.FILE_KEY).agg(F.max(F.size("scalar_keys")).alias("_ns"))
+              .join(lengths.groupBy(*G.FILE_KEY).agg(F.sum("len").alias("_nv")), G.FILE_KEY, "left")
+              .select(*G.FILE_KEY, (1 + F.col("_ns") + F.coalesce("_nv", F.lit(0))).alias("values_per_row")))
     plan_maps = plans.groupBy(*G.FILE_KEY).agg(
         F.map_from_entries(F.collect_list(F.struct("variable", "plan"))).alias("plans"))
     fills = V.fill_values(granule_attrs)
@@ -104,7 +109,8 @@ def file_decisions(files: DataFrame, seams: DataFrame, observations: DataFrame,
             .join(wrong_map, G.FILE_KEY, "left")
             .join(plan_maps, G.FILE_KEY, "left")
             .join(fills, G.FILE_KEY, "left")
-            .select(*G.FILE_KEY, "file_seq", "landed_at",
+            .join(widths, G.FILE_KEY, "left")
+            .select(*G.FILE_KEY, "file_seq", "landed_at", "values_per_row",
                     F.coalesce(F.col("_seam"), F.lit(False)).alias("drop_first"),
                     "fills", "plans",
                     F.array_union(F.coalesce("drop_both", empty), F.coalesce("not_scalar", empty)).alias("drop_scalars"),
@@ -132,10 +138,11 @@ def build_archive(observations: DataFrame, granule_attrs: DataFrame, prior_files
         offset = prior_files.groupBy("stream_id").agg(F.max("file_seq").alias("seq_offset"))
         last = prior_files.join(offset.withColumnRenamed("seq_offset", "file_seq"), ["stream_id", "file_seq"])
         predecessors = last.select("stream_id", "file_name", "file_seq", "first_raw", "last_raw")
-    accepted, rejected = G.split_files(summary, granule_attrs)
-    files = G.order_files(accepted, order_cols, offset)
+    summary = cut_lineage(G.judge_files(summary, granule_attrs))
+    accepted, rejected = G.split_judged(summary)
+    files = cut_lineage(G.order_files(accepted, order_cols, offset))
     seams = G.seam_drops(files, predecessors)
-    decisions = file_decisions(files, seams, observations, granule_attrs)
+    decisions = cut_lineage(file_decisions(files, seams, observations, granule_attrs))
     rows = G.landed_rows(observations)
     stored = apply_file_decisions(rows, decisions)
     files = files.join(seams.select(*G.FILE_KEY, F.lit(True).alias("drop_first")), G.FILE_KEY, "left") \

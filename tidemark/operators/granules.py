@@ -70,9 +70,10 @@ def file_summary(observations: DataFrame) -> DataFrame:
         F.max(bad_time(F.col("time_raw")).cast("int")).cast("boolean").alias("has_bad_time"),
         F.max(F.when(F.col("row_idx") == 0, F.col("time_raw"))).alias("first_raw"),
         F.max_by("time_raw", "row_idx").alias("last_raw"),
+        F.min_by("time_raw", "row_idx").alias("head_raw"),
         F.min(seconds_since_1900(F.col("time_raw"))).alias("file_start"),
         F.max(seconds_since_1900(F.col("time_raw"))).alias("file_end"))
-    facts = ["n_rows", "has_bad_time", "first_raw", "last_raw", "file_start", "file_end"]
+    facts = ["n_rows", "has_bad_time", "first_raw", "last_raw", "head_raw", "file_start", "file_end"]
     summary = per_landing.groupBy(*FILE_KEY).agg(
         F.min_by(F.struct(*facts), "ingested_at").alias("f"), F.min("ingested_at").alias("landed_at"))
     summary = summary.select(*FILE_KEY, *[F.col(f"f.{c}").alias(c) for c in facts], "landed_at")
@@ -94,9 +95,8 @@ def coordinate_rejects(granule_attrs: DataFrame) -> DataFrame:
             .select(*FILE_KEY).distinct())
 
 
-def split_files(summary: DataFrame, granule_attrs: DataFrame, check_coordinates: bool = False
-                ) -> tuple[DataFrame, DataFrame]:
-    """Split the per-file summary into (accepted, rejected with a reason).
+def judge_files(summary: DataFrame, granule_attrs: DataFrame, check_coordinates: bool = False) -> DataFrame:
+    """Tag every file of the summary with a rejection ``reason`` (null when accepted).
 
     Reasons, in priority order: ``time`` (a null or NaN raw time),
     ``calendar`` (non-Gregorian time axis) and, when asked, ``coordinate``.
@@ -109,12 +109,22 @@ def split_files(summary: DataFrame, granule_attrs: DataFrame, check_coordinates:
         coord = coordinate_rejects(granule_attrs).withColumn("_bad_coord", F.lit(True))
         tagged = tagged.join(coord, FILE_KEY, "left")
         reason = reason.when(F.col("_bad_coord"), F.lit("coordinate"))
-    tagged = tagged.withColumn("reason", reason).drop("_bad_calendar", "_bad_coord")
-    accepted = tagged.where(F.col("reason").isNull()).drop("reason")
-    rejected = tagged.where(F.col("reason").isNotNull())
+    return tagged.withColumn("reason", reason).drop("_bad_calendar", "_bad_coord")
+
+
+def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected) parts of a judged file table."""
+    accepted = judged.where(F.col("reason").isNull()).drop("reason")
+    rejected = judged.where(F.col("reason").isNotNull())
     return accepted, rejected
 
 
+def split_files(summary: DataFrame, granule_attrs: DataFrame, check_coordinates: bool = False
+                ) -> tuple[DataFrame, DataFrame]:
+    """Split the per-file summary into (accepted, rejected with a reason)."""
+    return split_judged(judge_files(summary, granule_attrs, check_coordinates))
+
+
 def order_files(accepted: DataFrame, order_cols: list[str] | None = None, offset: DataFrame | None = None
                 ) -> DataFrame:
     """Number each stream's files from 1 (plus an optional per-stream offset).

@@ -28,30 +28,27 @@ def rows_per_piece(values_per_row: int, budget: int = PIECE_BUDGET_BYTES, item_s
     return round_down_two_digits(math.ceil(budget / max(values_per_row, 1) / item_size))
 
 
-def widest_row(rows: DataFrame) -> int:
-    """Largest number of stored values in one row: time, each scalar, each array element.
+def widest_row(decisions: DataFrame) -> int:
+    """Largest number of stored values per row (time, each scalar, each array element).
 
-    One fixed-width aggregate over the rows; only a single number reaches the driver.
+    Read from the per-file decision table (one row per file), not from the rows.
     """
-    width = (F.lit(1) + F.size("scalars")
-             + F.aggregate(F.map_values("vectors"), F.lit(0), lambda acc, a: acc + F.coalesce(F.size(a), F.lit(0))))
-    value = rows.agg(F.max(width).alias("w")).first()["w"]
+    value = decisions.agg(F.max("values_per_row").alias("w")).first()["w"]
     return int(value or 1)
 
 
-def write_stream_table(rows: DataFrame, path: str, max_rows_per_piece: int | None = None) -> int:
+def write_stream_table(rows: DataFrame, path: str, max_rows_per_piece: int, mode: str = "overwrite") -> int:
     """Write rows partitioned by stream and UTC month, time-sorted, zstd-compressed.
 
-    Rows are range-partitioned on (stream_id, month, time), so one hot stream
-    or month is spread over many writer tasks; each file holds one stream and
-    one month and is sorted by time. Returns the row cap used per piece.
+    A rebalance on (stream_id, month) lets adaptive execution split a hot
+    stream-month over several writer tasks and merge small ones, without a
+    sampling pass over the data; each file holds one stream and one month and
+    is sorted by time. Returns the row cap used per piece.
     """
-    if max_rows_per_piece is None:
-        max_rows_per_piece = rows_per_piece(widest_row(rows))
     staged = rows.withColumn("month", month_label(F.col("time")))
-    (staged.repartitionByRange("stream_id", "month", "time", "file_seq", "row_idx")
+    (staged.hint("rebalance", "stream_id", "month")
      .sortWithinPartitions("stream_id", "month", "time", "file_seq", "row_idx")
-     .write.mode("overwrite")
+     .write.mode(mode)
      .option("compression", "zstd")
      .option("maxRecordsPerFile", max_rows_per_piece)
      .partitionBy("stream_id", "month")
@@ -75,7 +72,7 @@ def stored_schema(rows: DataFrame) -> T.StructType:
 
 def compact_stream_table(rows: DataFrame, path: str, max_rows: int = COMPACT_PIECE_ROWS) -> None:
     """Rewrite rows into pieces of one stream each, sorted by time, at most ``max_rows`` rows."""
-    (rows.repartitionByRange("stream_id", "time", "file_seq", "row_idx")
+    (rows.hint("rebalance", "stream_id")
      .sortWithinPartitions("stream_id", "time", "file_seq", "row_idx")
      .write.mode("overwrite")
      .option("compression", "zstd")

@@ -16,13 +16,14 @@ from tidemark.functions.timecodec import decode_offsets, parse_units
 from tidemark.operators import granules as G
 from tidemark.operators import variables as V
 from tidemark.operators.archive import ARCHIVE_COLUMNS, ArchiveBuild, archive_table, build_archive
-from tidemark.operators.coverage import time_coverage as coverage_of
+from tidemark.operators.coverage import coverage_from_files
 from tidemark.operators.selection import (
     month_bounds_filter, select_dimension_range as dimension_range, select_time_range as time_range,
     select_variables as pick_variables,
 )
 from tidemark.operators.storage import (
-    compact_stream_table, read_stream_table, stored_schema, write_stream_table as write_rows,
+    compact_stream_table, read_stream_table, rows_per_piece, stored_schema, widest_row,
+    write_stream_table as write_rows,
 )
 from tidemark.session import fresh_location
 from tidemark.sources.deployments import flatten_deployments
@@ -72,29 +73,21 @@ def publish_archive(spark: SparkSession, build: ArchiveBuild, granule_attrs: Dat
     The per-file table is written first and re-read, so the rows are written
     against a stable, lineage-free file order.
     """
-    file_cols = ["stream_id", "file_name", "file_seq", "first_raw", "last_raw", "landed_at", "start_ts",
-                 "end_ts", "n_rows", "drop_first"]
+    file_cols = ["stream_id", "file_name", "file_seq", "first_raw", "last_raw", "head_raw", "file_start",
+                 "file_end", "landed_at", "start_ts", "end_ts", "n_rows", "drop_first"]
     build.files.select(*file_cols).write.mode(mode).parquet(f"{location}/files")
     build.rejected.select("stream_id", "file_name", "reason", "n_rows", "landed_at").write.mode(mode).parquet(
         f"{location}/rejected")
-    if mode == "overwrite":
-        write_rows(build.rows, f"{location}/rows")
-    else:
-        staged = build.rows
-        write_rows_append(staged, f"{location}/rows")
+    store_rows(build, f"{location}/rows", mode)
     files = spark.read.parquet(f"{location}/files")
-    stored = spark.read.parquet(f"{location}/rows")
-    coverage_of(stored).write.mode("overwrite").parquet(f"{location}/coverage")
+    coverage_from_files(files).write.mode("overwrite").parquet(f"{location}/coverage")
     variables_table(granule_attrs, files).write.mode("overwrite").parquet(f"{location}/variables")
 
 
-def write_rows_append(rows: DataFrame, path: str) -> None:
-    """Append rows to a stored table without touching stored files."""
-    from tidemark.functions.timecodec import month_label
-    (rows.withColumn("month", month_label(F.col("time")))
-     .repartitionByRange("stream_id", "month", "time", "file_seq", "row_idx")
-     .sortWithinPartitions("stream_id", "month", "time", "file_seq", "row_idx")
-     .write.mode("append").option("compression", "zstd").partitionBy("stream_id", "month").parquet(path))
+def store_rows(build: ArchiveBuild, path: str, mode: str = "overwrite") -> int:
+    """Write a load's rows in pieces sized from the 100 MB budget and the widest row."""
+    cap = rows_per_piece(widest_row(build.decisions))
+    return write_rows(build.rows, path, cap, mode)
 
 
 def harvest_stream_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -165,7 +158,7 @@ def publish_refresh(spark: SparkSession, location: str, staging: str, chosen: Da
         merged = kept.unionByName(new, allowMissingColumns=True)
         target = f"{location}/{part}.v2"
         if part == "rows":
-            (merged.repartitionByRange("stream_id", "month", "time", "file_seq", "row_idx")
+            (merged.hint("rebalance", "stream_id", "month")
              .sortWithinPartitions("stream_id", "month", "time", "file_seq", "row_idx")
              .write.mode("overwrite").option("compression", "zstd").partitionBy("stream_id", "month").parquet(target))
         else:
@@ -193,7 +186,7 @@ def write_stream_table(spark: SparkSession, root: str) -> DataFrame:
     with pieces sized from a 100 MB budget; returns the rows read back."""
     build = load_archive(spark, root)
     location = fresh_location(spark, "stream-table")
-    write_rows(build.rows, f"{location}/rows")
+    store_rows(build, f"{location}/rows")
     schema_record(build).write.mode("overwrite").parquet(f"{location}/schema")
     return read_stream_table(spark, f"{location}/rows", stored_schema(build.rows)).select(*ARCHIVE_COLUMNS)
 
@@ -246,8 +239,9 @@ def missing_granules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def time_coverage(spark: SparkSession, root: str) -> DataFrame:
-    """First and last stored time per stream, by value and by stored position."""
-    return coverage_of(load_archive(spark, root).rows)
+    """First and last stored time per stream, by value and by stored position,
+    answered from the per-file table of the load."""
+    return coverage_from_files(load_archive(spark, root).files)
 
 
 def reject_null_coordinates(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution with
 # runtime broadcast and skew-join handling, no web UI.
@@ -50,6 +50,25 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpoint_folder(spark: SparkSession) -> str | None:
+    """The session's shared checkpoint folder, or None when none is configured."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize a small derived table in the shared checkpoint folder.
+
+    Later plans read it instead of recomputing its lineage, also after an
+    executor is lost. Without a configured folder the plan stays as it is.
+    """
+    if checkpoint_folder(df.sparkSession) is None:
+        return df
+    return df.checkpoint(eager=True)
+
+
 def fresh_location(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the shared root for one run of a job."""
     return f"{shared_root(spark)}/tidemark/{label}-{uuid.uuid4().hex}"
