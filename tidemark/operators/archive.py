@@ -7,8 +7,6 @@ execution when that table is small, a shuffle join otherwise).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,24 +19,43 @@ ARCHIVE_COLUMNS = ["stream_id", "file_name", "row_idx", "file_seq", "time", "tim
 VARIABLE_COLUMNS = ["obs_id", "lat", "lon", "scalars", "flags", "vectors"]
 
 
-@dataclass
 class ArchiveBuild:
-    """Outputs of a load.
+    """Outputs of a load; the row-level parts are planned on first use.
 
-    rows: stored rows with decoded time and cleaned, conformed, aligned variables.
     files: accepted files with ``file_seq``, raw times at both ends and ``drop_first``.
     rejected: rejected files with a ``reason``.
     seams: dropped boundary rows.
+    decisions: the per-file decision table applied to the rows (checkpointed).
+    rows: stored rows with decoded time and cleaned, conformed, aligned variables.
     kept: stored rows before variable cleaning (raw maps), with ``file_seq``.
-    decisions: the per-file decision table applied to the rows.
     """
 
-    rows: DataFrame
-    files: DataFrame
-    rejected: DataFrame
-    seams: DataFrame
-    kept: DataFrame
-    decisions: DataFrame
+    def __init__(self, observations: DataFrame, granule_attrs: DataFrame, files: DataFrame, rejected: DataFrame,
+                 seams: DataFrame):
+        self._observations = observations
+        self._granule_attrs = granule_attrs
+        self.files = files
+        self.rejected = rejected
+        self.seams = seams
+        self._decisions = None
+
+    @property
+    def decisions(self) -> DataFrame:
+        if self._decisions is None:
+            self._decisions = cut_lineage(file_decisions(self.files, self._observations, self._granule_attrs))
+        return self._decisions
+
+    @property
+    def rows(self) -> DataFrame:
+        return apply_file_decisions(G.landed_rows(self._observations), self.decisions)
+
+    @property
+    def kept(self) -> DataFrame:
+        files = self.files.select(*G.FILE_KEY, "file_seq", "drop_first", F.col("landed_at").alias("_landed"))
+        return (G.landed_rows(self._observations).join(files, G.FILE_KEY)
+                .where(~(F.col("drop_first") & (F.col("row_idx") == 0)) & (F.col("ingested_at") == F.col("_landed")))
+                .drop("drop_first", "_landed")
+                .withColumn("time", seconds_since_1900(F.col("time_raw"))))
 
 
 def _clean(value, fill):
@@ -75,14 +92,15 @@ def apply_file_decisions(rows: DataFrame, decisions: DataFrame) -> DataFrame:
         "ingested_at")
 
 
-def file_decisions(files: DataFrame, seams: DataFrame, observations: DataFrame, granule_attrs: DataFrame) -> DataFrame:
+def file_decisions(files: DataFrame, observations: DataFrame, granule_attrs: DataFrame) -> DataFrame:
     """Per accepted file: order, seam flag, fill values, alignment plans and dropped shapes.
 
     Key sets and array lengths do not change when a row is repeated, so they
-    are read from the raw landed rows with map-side-combined aggregates.
+    come from one map-side-combined aggregate over the raw landed rows, whose
+    small output is then restricted to the accepted files.
     """
-    accepted_rows = observations.join(files.select(*G.FILE_KEY), G.FILE_KEY, "left_semi")
-    keysets = V.file_keysets(accepted_rows)
+    shapes = V.file_shapes(observations).join(files.select(*G.FILE_KEY), G.FILE_KEY, "left_semi")
+    keysets = V.keysets_of(shapes)
     presence = V.variable_presence(keysets)
     kinds = V.stored_kinds(presence, files)
     mis = V.misaligned_variables(kinds)
@@ -93,7 +111,7 @@ def file_decisions(files: DataFrame, seams: DataFrame, observations: DataFrame,
                  .groupBy(*G.FILE_KEY).agg(
                      F.collect_set(F.when(F.col("stored_kind") == "scalar", F.col("variable"))).alias("not_vector"),
                      F.collect_set(F.when(F.col("stored_kind") == "vector", F.col("variable"))).alias("not_scalar")))
-    lengths = V.vector_lengths(accepted_rows)
+    lengths = V.lengths_of(shapes)
     plans = V.alignment_plans(lengths, V.dimension_labels(granule_attrs), files)
     widths = (keysets.groupBy(*G.FILE_KEY).agg(F.max(F.size("scalar_keys")).alias("_ns"))
               .join(lengths.groupBy(*G.FILE_KEY).agg(F.sum("len").alias("_nv")), G.FILE_KEY, "left")
@@ -101,17 +119,14 @@ def file_decisions(files: DataFrame, seams: DataFrame, observations: DataFrame,
     plan_maps = plans.groupBy(*G.FILE_KEY).agg(
         F.map_from_entries(F.collect_list(F.struct("variable", "plan"))).alias("plans"))
     fills = V.fill_values(granule_attrs)
-    seam_flag = seams.select(*G.FILE_KEY, F.lit(True).alias("_seam"))
     empty = F.array().cast("array<string>")
-    return (files.select(*G.FILE_KEY, "file_seq", "landed_at")
-            .join(seam_flag, G.FILE_KEY, "left")
+    return (files.select(*G.FILE_KEY, "file_seq", "landed_at", "drop_first")
             .join(drops, G.FILE_KEY, "left")
             .join(wrong_map, G.FILE_KEY, "left")
             .join(plan_maps, G.FILE_KEY, "left")
             .join(fills, G.FILE_KEY, "left")
             .join(widths, G.FILE_KEY, "left")
-            .select(*G.FILE_KEY, "file_seq", "landed_at", "values_per_row",
-                    F.coalesce(F.col("_seam"), F.lit(False)).alias("drop_first"),
+            .select(*G.FILE_KEY, "file_seq", "landed_at", "values_per_row", "drop_first",
                     "fills", "plans",
                     F.array_union(F.coalesce("drop_both", empty), F.coalesce("not_scalar", empty)).alias("drop_scalars"),
                     F.array_union(F.coalesce("drop_both", empty), F.coalesce("not_vector", empty)).alias("drop_vectors")))
@@ -140,20 +155,13 @@ def build_archive(observations: DataFrame, granule_attrs: DataFrame, prior_files
         predecessors = last.select("stream_id", "file_name", "file_seq", "first_raw", "last_raw")
     summary = cut_lineage(G.judge_files(summary, granule_attrs))
     accepted, rejected = G.split_judged(summary)
-    files = cut_lineage(G.order_files(accepted, order_cols, offset))
+    files = G.order_files(accepted, order_cols, offset)
     seams = G.seam_drops(files, predecessors)
-    decisions = cut_lineage(file_decisions(files, seams, observations, granule_attrs))
-    rows = G.landed_rows(observations)
-    stored = apply_file_decisions(rows, decisions)
-    files = files.join(seams.select(*G.FILE_KEY, F.lit(True).alias("drop_first")), G.FILE_KEY, "left") \
-        .withColumn("drop_first", F.coalesce("drop_first", F.lit(False)))
-    kept = (rows.join(files.select(*G.FILE_KEY, "file_seq", "drop_first", F.col("landed_at").alias("_landed")),
-                      G.FILE_KEY)
-            .where(~(F.col("drop_first") & (F.col("row_idx") == 0)) & (F.col("ingested_at") == F.col("_landed")))
-            .drop("drop_first", "_landed")
-            .withColumn("time", seconds_since_1900(F.col("time_raw"))))
-    return ArchiveBuild(rows=stored, files=files, rejected=rejected, seams=seams, kept=kept,
-                        decisions=decisions)
+    files = cut_lineage(
+        files.join(seams.select(*G.FILE_KEY, F.lit(True).alias("drop_first")), G.FILE_KEY, "left")
+        .withColumn("drop_first", F.coalesce("drop_first", F.lit(False))))
+    seams = G.seam_drops(files.drop("drop_first"), predecessors)
+    return ArchiveBuild(observations, granule_attrs, files, rejected, seams)
 
 
 def archive_table(build: ArchiveBuild) -> DataFrame:

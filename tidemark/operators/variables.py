@@ -13,6 +13,32 @@ from pyspark.sql import functions as F
 FILE_KEY = ["stream_id", "file_name"]
 
 
+def file_shapes(rows: DataFrame) -> DataFrame:
+    """Row counts per file and distinct combination of variable names and array lengths.
+
+    One map-side-combined aggregate over the rows; the output is about one
+    row per file, and both :func:`file_keysets` and :func:`vector_lengths`
+    can be derived from it.
+    """
+    lens = F.array_sort(F.transform(F.map_entries("vectors"), lambda e: F.struct(e["key"].alias("variable"),
+                                                                                F.size(e["value"]).alias("len"))))
+    return (rows.groupBy(*FILE_KEY,
+                         F.array_sort(F.map_keys("scalars")).alias("scalar_keys"),
+                         F.array_sort(F.map_keys("vectors")).alias("vector_keys"),
+                         F.array_sort(F.map_keys("flags")).alias("flag_keys"),
+                         lens.alias("vector_lens"))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def keysets_of(shapes: DataFrame) -> DataFrame:
+    return shapes.groupBy(*FILE_KEY, "scalar_keys", "vector_keys", "flag_keys").agg(F.sum("n").alias("n"))
+
+
+def lengths_of(shapes: DataFrame) -> DataFrame:
+    return (shapes.select(*FILE_KEY, F.explode("vector_lens").alias("v"))
+            .groupBy(*FILE_KEY, F.col("v.variable").alias("variable")).agg(F.max("v.len").alias("len")))
+
+
 def file_keysets(rows: DataFrame) -> DataFrame:
     """Row counts per file and distinct combination of variable names.
 
