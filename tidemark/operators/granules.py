@@ -58,9 +58,12 @@ def file_landings(observations: DataFrame) -> DataFrame:
 def file_summary(observations: DataFrame) -> DataFrame:
     """Per-file facts needed to validate, order and stitch files.
 
-    Two fixed-width hash aggregates with map-side combine, over five narrow
+    Fixed-width hash aggregates with map-side combine, over five narrow
     columns: first per landing of a file, then per file keeping the earliest
     landing, so a file landed again later is judged by its first copy only.
+    ``name_ok`` tells whether the name fully parses (stamps included); it is
+    left for the caller to filter on the small result, so the full parse never
+    runs per row.
     first_raw is the raw time at row_idx 0, last_raw the raw time at the
     largest row_idx; n_rows counts distinct row_idx.
     """
@@ -75,9 +78,8 @@ def file_summary(observations: DataFrame) -> DataFrame:
         F.max(seconds_since_1900(F.col("time_raw"))).alias("file_end"))
     facts = ["n_rows", "has_bad_time", "first_raw", "last_raw", "head_raw", "file_start", "file_end"]
     summary = per_landing.groupBy(*FILE_KEY).agg(
-        F.min_by(F.struct(*facts), "ingested_at").alias("f"), F.min("ingested_at").alias("landed_at"))
-    summary = summary.select(*FILE_KEY, *[F.col(f"f.{c}").alias(c) for c in facts], "landed_at")
-    return with_file_name_parts(summary).where(F.col("name_ok"))
+        *[F.min_by(c, "ingested_at").alias(c) for c in facts], F.min("ingested_at").alias("landed_at"))
+    return with_file_name_parts(summary)
 
 
 def calendar_rejects(granule_attrs: DataFrame) -> DataFrame:
@@ -113,9 +115,11 @@ def judge_files(summary: DataFrame, granule_attrs: DataFrame, check_coordinates:
 
 
 def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejected) parts of a judged file table."""
-    accepted = judged.where(F.col("reason").isNull()).drop("reason")
-    rejected = judged.where(F.col("reason").isNotNull())
+    """(accepted, rejected) parts of a judged file table; names that are not
+    data-file names of their stream are in neither."""
+    named = judged.where(F.col("name_ok"))
+    accepted = named.where(F.col("reason").isNull()).drop("reason")
+    rejected = named.where(F.col("reason").isNotNull())
     return accepted, rejected
 
 
