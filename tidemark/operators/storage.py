@@ -95,3 +95,24 @@ def export_json(df: DataFrame, path: str, partition_by: str | None = None) -> No
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.json(path)
+
+
+def describe_stored_streams(spark: SparkSession, location: str) -> DataFrame:
+    """Open every stream of a stored archive: its variables with type,
+    dimensions and attributes, beside the stream's time coverage.
+
+    Answered from the side tables written with the rows (``variables``, the
+    last accepted file's variable rows, and ``coverage``), so opening reads no
+    observation row. Byte-string and object variables and the ``obs`` index
+    are not stored; ``obs`` in dimensions reads as ``time``.
+    """
+    from tidemark.operators.attributes import first_variable_rows
+    variables = first_variable_rows(spark.read.parquet(f"{location}/variables"))
+    dtype = F.coalesce(F.col("dtype"), F.lit(""))
+    dropped = dtype.startswith("|S") | dtype.startswith("S") | dtype.isin("O", "object") | (F.col("var_name") == "obs")
+    dims = F.transform(F.coalesce("dims", F.array().cast("array<string>")),
+                       lambda d: F.when(d == "obs", F.lit("time")).otherwise(d))
+    described = variables.where(~dropped).select(
+        "stream_id", F.col("var_name").alias("variable"), "dtype", dims.alias("dims"), "attrs")
+    coverage = spark.read.parquet(f"{location}/coverage").select("stream_id", "min_time", "max_time", "n_rows")
+    return described.join(coverage, "stream_id")

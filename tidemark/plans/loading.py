@@ -22,7 +22,7 @@ from tidemark.operators.selection import (
     select_variables as pick_variables,
 )
 from tidemark.operators.storage import (
-    compact_stream_table, read_stream_table, rows_per_piece, stored_schema, widest_row,
+    compact_stream_table, describe_stored_streams, read_stream_table, rows_per_piece, stored_schema, widest_row,
     write_stream_table as write_rows,
 )
 from tidemark.session import fresh_location
@@ -205,6 +205,16 @@ def read_stream_slice(spark: SparkSession, root: str) -> DataFrame:
     return time_range(picked, lo, hi)
 
 
+def scan_stream_table(spark: SparkSession, root: str) -> DataFrame:
+    """Store the full load, then open every stored stream: one row per stream
+    and variable with type, dimensions and attributes, and the stream's first
+    and last time and row count, read from the stored side tables."""
+    obs, attrs = _inputs(spark, root)
+    location = fresh_location(spark, "archive")
+    publish_archive(spark, build_archive(obs, attrs), attrs, location)
+    return describe_stored_streams(spark, location)
+
+
 def read_stored_slice(spark: SparkSession, location: str, stream_id: str, names: list[str], lo: str, hi: str
                       ) -> DataFrame:
     """The same slice read from a stored table: the stream and month partitions

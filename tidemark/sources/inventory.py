@@ -38,7 +38,9 @@ def definitions_by_name(stream_definitions: DataFrame) -> DataFrame:
 def flatten_stream_inventory(instrument_streams: DataFrame, stream_definitions: DataFrame) -> DataFrame:
     """One row per instrument stream of the latest inventory, with its definition.
 
-    The definitions are a fixed vocabulary, so they are broadcast.
+    The definitions join on the stream name; adaptive execution broadcasts
+    them when their measured size is under the broadcast threshold and
+    shuffles both sides otherwise.
     """
     inv = latest_inventory(instrument_streams)
     streams = inv.select("reference_designator", "platform_code", "mooring_code", "instrument_code",
@@ -50,7 +52,7 @@ def flatten_stream_inventory(instrument_streams: DataFrame, stream_definitions:
         F.col("s.count").alias("count"),
         utc_text_to_timestamp(F.col("s.beginTime")).alias("begin_time"),
         utc_text_to_timestamp(F.col("s.endTime")).alias("end_time"))
-    defs = F.broadcast(definitions_by_name(stream_definitions))
+    defs = definitions_by_name(stream_definitions)
     return (flat.join(defs, "stream", "left")
             .select("stream_id", "reference_designator", "platform_code", "mooring_code", "instrument_code",
                     "method", "stream", "position", "definition_id", "stream_type", "stream_content",
