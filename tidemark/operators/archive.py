@@ -47,12 +47,14 @@ class ArchiveBuild:
 
     @property
     def rows(self) -> DataFrame:
-        return apply_file_decisions(G.landed_rows(self._observations), self.decisions)
+        # The inner join with the accepted files drops rows of non-data files,
+        # so no per-row name check is needed here.
+        return apply_file_decisions(G.landed_rows(self._observations, require_data_name=False), self.decisions)
 
     @property
     def kept(self) -> DataFrame:
         files = self.files.select(*G.FILE_KEY, "file_seq", "drop_first", F.col("landed_at").alias("_landed"))
-        return (G.landed_rows(self._observations).join(files, G.FILE_KEY)
+        return (G.landed_rows(self._observations, require_data_name=False).join(files, G.FILE_KEY)
                 .where(~(F.col("drop_first") & (F.col("row_idx") == 0)) & (F.col("ingested_at") == F.col("_landed")))
                 .drop("drop_first", "_landed")
                 .withColumn("time", seconds_since_1900(F.col("time_raw"))))
