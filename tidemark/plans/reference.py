@@ -1,18 +1,26 @@
 """Reference SQL shipped beside the jobs, stating their results over the raw tables.
 
 Each ``<job>.sql`` file is DuckDB SQL over views named after the raw tables.
-``__ARCHIVE__`` inside a file stands for the stored-archive query of the full load.
+A placeholder inside a file stands for the whole statement of another job:
+``__ARCHIVE__`` for the stored-archive rows of the full load and
+``__STREAM_STATS__`` for the per-stream statistics.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-ARCHIVE_PLACEHOLDER = "__ARCHIVE__"
+# Placeholder -> job whose statement it stands for, in substitution order.
+PLACEHOLDERS = {"__ARCHIVE__": "harvest_stream_archive", "__STREAM_STATS__": "stream_stats"}
+
+
+def _body(text: str) -> str:
+    return "\n".join(line for line in text.splitlines() if not line.startswith("--"))
 
 
 def reference_sql() -> dict[str, str]:
     files = {e.name[:-4]: e.read_text() for e in resources.files(__package__).iterdir() if e.name.endswith(".sql")}
-    archive = files["harvest_stream_archive"]
-    body = "\n".join(line for line in archive.splitlines() if not line.startswith("--"))
-    return {name: text.replace(ARCHIVE_PLACEHOLDER, body) for name, text in files.items()}
+    for placeholder, job in PLACEHOLDERS.items():
+        body = _body(files[job])
+        files = {name: text.replace(placeholder, body) for name, text in files.items()}
+    return files
