@@ -81,6 +81,32 @@ def stored_kinds(presence: DataFrame, files: DataFrame) -> DataFrame:
     return incoming.join(first, ["stream_id", "variable"])
 
 
+def file_kinds(presence: DataFrame) -> DataFrame:
+    """Kind (scalar or vector) each file gives each variable; both maps count as scalar."""
+    return (presence.where(F.col("kind").isin("scalar", "vector"))
+            .groupBy(*FILE_KEY, "variable").agg(F.min("kind").alias("kind")))  # 'scalar' < 'vector'
+
+
+def kind_runs(kinds: DataFrame) -> DataFrame:
+    """Runs of consecutive files (by ``file_seq``) in which a stream stores a variable in one kind.
+
+    Input: one row per (file, variable) with ``kind``, ``file_seq``,
+    ``file_start`` and ``file_end``. A run ends where the next file carrying
+    the variable gives it the other kind; files without the variable do not
+    break a run. The window runs over per-file rows only, never observation rows.
+    """
+    by_seq = Window.partitionBy("stream_id", "variable").orderBy("file_seq")
+    changed = F.coalesce(F.lag("kind").over(by_seq) != F.col("kind"), F.lit(True)).cast("int")
+    runs = kinds.withColumn("run", F.sum(changed).over(by_seq.rowsBetween(Window.unboundedPreceding, 0)))
+    return (runs.groupBy("stream_id", "variable", "run", "kind")
+            .agg(F.count(F.lit(1)).alias("n_files"),
+                 F.min_by("file_name", "file_seq").alias("first_file"),
+                 F.max_by("file_name", "file_seq").alias("last_file"),
+                 F.min("file_start").alias("first_time"),
+                 F.max("file_end").alias("last_time"))
+            .withColumnRenamed("run", "run_no"))
+
+
 def misaligned_variables(kinds: DataFrame) -> DataFrame:
     """Files that carry a variable in the other shape than the stored one."""
     return kinds.where(F.col("incoming_kind") != F.col("stored_kind"))

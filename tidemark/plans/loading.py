@@ -239,6 +239,22 @@ def ingest_granules(spark: SparkSession, root: str) -> DataFrame:
                  F.min("ingested_at").alias("ingested_at")))
 
 
+def stream_variable_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per stream and variable, the runs of accepted files in which it arrives as a
+    scalar or as an array, with file counts, first and last file and time span.
+
+    Audits schema drift over time: a variable that switches shape shows as
+    several runs. Built from the load's per-file tables (key sets are a
+    map-side-combined aggregate over the rows), so no observation row is
+    shuffled by stream.
+    """
+    obs = read_table(spark, root, "observations")
+    files = load_archive(spark, root).files.select(*G.FILE_KEY, "file_seq", "file_start", "file_end")
+    shapes = V.file_shapes(obs).join(files.select(*G.FILE_KEY), G.FILE_KEY, "left_semi")
+    kinds = V.file_kinds(V.variable_presence(V.keysets_of(shapes))).join(files, G.FILE_KEY)
+    return V.kind_runs(kinds)
+
+
 def missing_granules(spark: SparkSession, root: str) -> DataFrame:
     """Listed data files of the newest result sets that never landed."""
     from tidemark.operators.manifest import newest_listing_data
