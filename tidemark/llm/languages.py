@@ -226,3 +226,20 @@ def identify_languages(documents: DataFrame, model: LanguageModel, id_column: st
     kind = documents.schema[id_column].dataType.simpleString()
     return documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")) \
         .mapInArrow(run, f"doc_id {kind}, lang_pred string, score double, mixed long")
+
+
+def keep_identified(documents: DataFrame, model: LanguageModel, least: float, text_column: str = "text",
+                    batch: int = 1500) -> DataFrame:
+    """Rows whose text has a known main language with a score of ``least`` or more, with all their columns."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    place = documents.columns.index(text_column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordEvidence(shared.value)
+        for rows in batches:
+            for start in range(0, rows.num_rows, batch):
+                part = rows.slice(start, batch)
+                found = label_texts(part.column(place).to_pylist(), shared.value, known)
+                yield part.filter(pa.array([label != UNKNOWN and score >= least for label, score, _ in found], pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)

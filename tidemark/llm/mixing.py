@@ -108,7 +108,7 @@ def mix_sources(documents: DataFrame, id_column: str = "doc_id", text_column: st
                 source_column: str = "source") -> DataFrame:
     """Decide how often each document is taken so that sources reach their targets.
 
-    Returns per row ``doc_id``, ``size`` (words), ``source_size``, ``target`` (words of
+    Returns per row ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` (words of
     its source), ``copies`` (0 to 3) and ``taken`` (words, repeats counted). The same
     input gives the same result. Null, empty and blank texts have size 0 and are taken
     as often as the target asks, rounded down. Rows that repeat an id, source and size are
@@ -151,5 +151,17 @@ def mix_sources(documents: DataFrame, id_column: str = "doc_id", text_column: st
     joined = shared.join(decided, shared["id"].eqNullSafe(decided["id_"]) & shared["source"].eqNullSafe(decided["source_"])
                          & (shared["size"] == decided["size_"]), "left")
     copies = (F.col("whole") + F.coalesce("more", F.lit(0))).cast("int")
-    return joined.select(F.col("id").alias("doc_id"), "size", "source_size", "target", copies.alias("copies"),
+    return joined.select(F.col("id").alias("doc_id"), "source", "size", "source_size", "target", copies.alias("copies"),
                          (copies * F.col("size")).cast("long").alias("taken"))
+
+
+def mixed(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+          source_column: str = "source") -> DataFrame:
+    """The documents of the mix, each as often as it is taken, with all their columns."""
+    decisions = stored(mix_sources(documents, id_column, text_column, source_column).where("copies > 0")
+                       .groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"))
+                       .agg(F.first("copies").alias("_copies")), "copies")
+    size = F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long")
+    same = (F.col(id_column).eqNullSafe(F.col("_id")) & F.col(source_column).eqNullSafe(F.col("_source")) & (size == F.col("_size")))
+    return (documents.join(decisions, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+            .select(documents.columns))

@@ -181,3 +181,19 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     return (sketches.select("id", "size", "class").join(members, "class", "left")
             .select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"),
                     component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept")))
+
+
+def keep_one_of_each(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                     shingle_words: int = 5, threshold: str = "0.8") -> DataFrame:
+    """Rows that stay when each group of near-duplicates keeps its smallest id, with all their columns.
+
+    Rows that repeat an id and text stay once. Rows with a null id stay.
+    """
+    groups = stored(near_duplicates(documents, id_column, text_column, shingle_words, threshold), "groups")
+    gone = stored(groups.where("not kept").select(F.col("doc_id").alias(id_column)).distinct(), "gone")
+    repeated = stored(groups.where("kept and doc_id is not null").groupBy(F.col("doc_id").alias(id_column))
+                      .agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated")
+    left = documents.join(gone, id_column, "left_anti")
+    return (left.join(repeated, id_column, "left_anti")
+            .unionByName(left.join(repeated, id_column, "left_semi").dropDuplicates([id_column, text_column]))
+            .select(documents.columns))

@@ -108,3 +108,17 @@ def score_quality(documents: DataFrame, model: QualityModel, id_column: str = "d
     kind = documents.schema[id_column].dataType.simpleString()
     return documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")) \
         .mapInArrow(run, f"doc_id {kind}, score double")
+
+
+def keep_good(documents: DataFrame, model: QualityModel, least: float, text_column: str = "text") -> DataFrame:
+    """Rows whose text scores ``least`` or more, with all their columns."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    place = documents.columns.index(text_column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(shared.value)
+        for batch in batches:
+            texts = [t.as_buffer().to_pybytes() if t.is_valid else b"" for t in batch.column(place)]
+            yield batch.filter(pa.array(scorer.scores(texts) >= least, pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)
