@@ -30,6 +30,7 @@ DEPTH = 14          # MinHash values in a sort key
 WINDOW = 128
 BEST = 8
 HASHES = 128
+MARKS = 1 << 23     # bits of the filter for documents in pairs
 SLACK = 0.1         # a candidate's estimate may fall this far below the threshold
 
 MULTIPLIERS = np.random.default_rng(20).integers(0, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -122,11 +123,23 @@ def _neighbours(threshold: float):
     return run
 
 
-def _sets(width: int):
-    """Full shingle sets of the asked classes' representatives."""
+def _marks(ids: DataFrame) -> np.ndarray:
+    """One bit per hash value that an id has: a megabyte at any size of the table."""
+    place = F.pmod(F.xxhash64("id"), F.lit(MARKS)) + 1  # bitmap positions count from 1
+    rows = ids.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)))
+    marks = np.zeros(MARKS, bool)
+    for bucket, bits in rows.collect():
+        marks[(bucket - 1) * 32768:bucket * 32768] = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
+    return np.packbits(marks)
+
+
+def _sets(width: int, marks):
+    """Full shingle sets of marked documents: all that are asked for, and a few more."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(width)
         for batch in batches:
+            place = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array((marks.value[place >> 3] >> (7 - (place & 7))) & 1 == 1))
             sets = [shingler.distinct(t.as_buffer().to_pybytes() if t.is_valid else None).tobytes()
                     for t in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
@@ -168,8 +181,12 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     pairs = stored(orders.repartitionByRange("tree", "key", "id").sortWithinPartitions("tree", "key", "id")
                    .mapInArrow(_neighbours(float(limit)), "a long, b long").where("a != b").distinct(), "pairs")
     asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(source.join(asked, "id", "left_semi").mapInArrow(_sets(shingle_words), "id long, shingles binary")
-                  .dropDuplicates(["id"]), "sets")
+    asked = stored(asked, "asked")
+    marks = documents.sparkSession.sparkContext.broadcast(_marks(asked))
+    # Texts stay where they are; only the sets of documents in pairs travel.
+    sets = stored(source.where("id is not null").withColumn("place", F.pmod(F.xxhash64("id"), F.lit(MARKS)))
+                  .mapInArrow(_sets(shingle_words, marks), "id long, shingles binary")
+                  .join(asked, "id", "left_semi").dropDuplicates(["id"]), "sets")
     links = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
              .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
              .select("a", "b", "set_a", "set_b").mapInArrow(_confirmed(limit), "a long, b long"))
