@@ -28,21 +28,39 @@ class ArchiveBuild:
     decisions: the per-file decision table applied to the rows (checkpointed).
     rows: stored rows with decoded time and cleaned, conformed, aligned variables.
     kept: stored rows before variable cleaning (raw maps), with ``file_seq``.
+    shapes: variable names and array lengths of the accepted files (checkpointed).
+
+    ``prior_files`` and ``prior_shapes`` are those of an archive that the load is appended
+    to; they decide which shape of a variable and which dimension is the stored one.
     """
 
     def __init__(self, observations: DataFrame, granule_attrs: DataFrame, files: DataFrame, rejected: DataFrame,
-                 seams: DataFrame):
+                 seams: DataFrame, prior_files: DataFrame | None = None, prior_shapes: DataFrame | None = None):
         self._observations = observations
         self._granule_attrs = granule_attrs
         self.files = files
         self.rejected = rejected
         self.seams = seams
+        self._prior_files = prior_files
+        self._prior_shapes = prior_shapes
         self._decisions = None
+        self._shapes = None
+
+    @property
+    def shapes(self) -> DataFrame:
+        if self._shapes is None:
+            self._shapes = cut_lineage(V.file_shapes(self._observations)
+                                       .join(self.files.select(*G.FILE_KEY), G.FILE_KEY, "left_semi"))
+        return self._shapes
 
     @property
     def decisions(self) -> DataFrame:
         if self._decisions is None:
-            self._decisions = cut_lineage(file_decisions(self.files, self._observations, self._granule_attrs))
+            known, shapes = self.files.select(*G.FILE_KEY, "file_seq"), self.shapes
+            if self._prior_shapes is not None:
+                known = known.unionByName(self._prior_files.select(*G.FILE_KEY, "file_seq"))
+                shapes = shapes.unionByName(self._prior_shapes)
+            self._decisions = cut_lineage(file_decisions(self.files, shapes, self._granule_attrs, known))
         return self._decisions
 
     @property
@@ -94,17 +112,18 @@ def apply_file_decisions(rows: DataFrame, decisions: DataFrame) -> DataFrame:
         "ingested_at")
 
 
-def file_decisions(files: DataFrame, observations: DataFrame, granule_attrs: DataFrame) -> DataFrame:
+def file_decisions(files: DataFrame, shapes: DataFrame, granule_attrs: DataFrame, known: DataFrame) -> DataFrame:
     """Per accepted file: order, seam flag, fill values, alignment plans and dropped shapes.
 
+    ``known`` and ``shapes`` also cover the files stored before, whose variables come first.
+
     Key sets and array lengths do not change when a row is repeated, so they
     come from one map-side-combined aggregate over the raw landed rows, whose
     small output is then restricted to the accepted files.
     """
-    shapes = V.file_shapes(observations).join(files.select(*G.FILE_KEY), G.FILE_KEY, "left_semi")
     keysets = V.keysets_of(shapes)
     presence = V.variable_presence(keysets)
-    kinds = V.stored_kinds(presence, files)
+    kinds = V.stored_kinds(presence, known)
     mis = V.misaligned_variables(kinds)
     drops = mis.groupBy(*G.FILE_KEY).agg(
         F.collect_set("variable").alias("drop_both"))
@@ -114,7 +133,7 @@ def file_decisions(files: DataFrame, observations: DataFrame, granule_attrs: Dat
                      F.collect_set(F.when(F.col("stored_kind") == "scalar", F.col("variable"))).alias("not_vector"),
                      F.collect_set(F.when(F.col("stored_kind") == "vector", F.col("variable"))).alias("not_scalar")))
     lengths = V.lengths_of(shapes)
-    plans = V.alignment_plans(lengths, V.dimension_labels(granule_attrs), files)
+    plans = V.alignment_plans(lengths, V.dimension_labels(granule_attrs), known)
     widths = (keysets.groupBy(*G.FILE_KEY).agg(F.max(F.size("scalar_keys")).alias("_ns"))
               .join(lengths.groupBy(*G.FILE_KEY).agg(F.sum("len").alias("_nv")), G.FILE_KEY, "left")
               .select(*G.FILE_KEY, (1 + F.col("_ns") + F.coalesce("_nv", F.lit(0))).alias("values_per_row")))
@@ -135,13 +154,15 @@ def file_decisions(files: DataFrame, observations: DataFrame, granule_attrs: Dat
 
 
 def build_archive(observations: DataFrame, granule_attrs: DataFrame, prior_files: DataFrame | None = None,
-                  order_cols: list[str] | None = None, skip_files: DataFrame | None = None) -> ArchiveBuild:
+                  order_cols: list[str] | None = None, skip_files: DataFrame | None = None,
+                  prior_shapes: DataFrame | None = None) -> ArchiveBuild:
     """Load every landed data file of every stream.
 
     With ``prior_files`` (the per-file table of an existing archive: stream_id,
     file_name, file_seq, first_raw, last_raw) this is an append: files already
     stored are skipped, new files are numbered after each stream's stored
     maximum, and the first new file is stitched to the last stored one.
+    ``prior_shapes`` tells the stored files' variables, so that a stored shape keeps its say.
     ``order_cols`` sets the file order (default: start stamp, then name).
     ``skip_files`` (stream_id, file_name) lists files already judged, such as
     earlier rejects, which a later landing must not bring back.
@@ -163,7 +184,7 @@ def build_archive(observations: DataFrame, granule_attrs: DataFrame, prior_files
         files.join(seams.select(*G.FILE_KEY, F.lit(True).alias("drop_first")), G.FILE_KEY, "left")
         .withColumn("drop_first", F.coalesce("drop_first", F.lit(False))))
     seams = G.seam_drops(files.drop("drop_first"), predecessors)
-    return ArchiveBuild(observations, granule_attrs, files, rejected, seams)
+    return ArchiveBuild(observations, granule_attrs, files, rejected, seams, prior_files, prior_shapes)
 
 
 def archive_table(build: ArchiveBuild) -> DataFrame:

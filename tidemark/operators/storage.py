@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.timecodec import month_label
+from tidemark.operators.archive_store import stored
 
 # Byte budget of one stored piece, and the row cap of a compacted piece.
 PIECE_BUDGET_BYTES = 100 * 1024 * 1024
@@ -107,12 +108,12 @@ def describe_stored_streams(spark: SparkSession, location: str) -> DataFrame:
     are not stored; ``obs`` in dimensions reads as ``time``.
     """
     from tidemark.operators.attributes import first_variable_rows
-    variables = first_variable_rows(spark.read.parquet(f"{location}/variables"))
+    variables = first_variable_rows(stored(spark, location, "variables", latest=True))
     dtype = F.coalesce(F.col("dtype"), F.lit(""))
     dropped = dtype.startswith("|S") | dtype.startswith("S") | dtype.isin("O", "object") | (F.col("var_name") == "obs")
     dims = F.transform(F.coalesce("dims", F.array().cast("array<string>")),
                        lambda d: F.when(d == "obs", F.lit("time")).otherwise(d))
     described = variables.where(~dropped).select(
         "stream_id", F.col("var_name").alias("variable"), "dtype", dims.alias("dims"), "attrs")
-    coverage = spark.read.parquet(f"{location}/coverage").select("stream_id", "min_time", "max_time", "n_rows")
+    coverage = stored(spark, location, "coverage", latest=True).select("stream_id", "min_time", "max_time", "n_rows")
     return described.join(coverage, "stream_id")

@@ -1,6 +1,9 @@
--- Observation rows of every file that has no missing time and no missing dimension label.
-WITH bad_time AS (
-    SELECT DISTINCT stream_id, file_name FROM observations
+-- Observation rows of every file whose first landing has no missing time and that has no missing dimension label.
+WITH first_landing AS (
+    SELECT stream_id, file_name, min(ingested_at) AS ingested_at FROM observations GROUP BY ALL
+),
+bad_time AS (
+    SELECT DISTINCT stream_id, file_name FROM observations JOIN first_landing USING (stream_id, file_name, ingested_at)
     WHERE time_raw IS NULL OR isnan(time_raw)
 ),
 bad_coord AS (

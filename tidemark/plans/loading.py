@@ -16,6 +16,7 @@ from tidemark.functions.timecodec import decode_offsets, parse_units
 from tidemark.operators import granules as G
 from tidemark.operators import variables as V
 from tidemark.operators.archive import ARCHIVE_COLUMNS, ArchiveBuild, archive_table, build_archive
+from tidemark.operators.archive_store import SCHEMAS, columns_of, commit, new_load, stored
 from tidemark.operators.coverage import coverage_from_files
 from tidemark.operators.selection import (
     month_bounds_filter, select_dimension_range as dimension_range, select_time_range as time_range,
@@ -67,27 +68,37 @@ def variables_table(granule_attrs: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def publish_archive(spark: SparkSession, build: ArchiveBuild, granule_attrs: DataFrame, location: str,
-                    mode: str = "overwrite") -> None:
-    """Write rows, per-file table, rejects, coverage and variables below ``location``.
+                    replaced: DataFrame | None = None, source: str = "") -> None:
+    """Add a load to the archive at ``location``: rows, per-file tables, rejects, coverage and variables.
 
-    The per-file table is written first and re-read, so the rows are written
-    against a stable, lineage-free file order.
+    Nothing of it can be seen before the last step, its commit. ``replaced`` lists streams whose
+    stored part the load takes the place of; ``source`` names where the load came from.
     """
-    file_cols = ["stream_id", "file_name", "file_seq", "first_raw", "last_raw", "head_raw", "file_start",
-                 "file_end", "landed_at", "start_ts", "end_ts", "n_rows", "drop_first"]
-    build.files.select(*file_cols).write.mode(mode).parquet(f"{location}/files")
-    build.rejected.select("stream_id", "file_name", "reason", "n_rows", "landed_at").write.mode(mode).parquet(
-        f"{location}/rejected")
-    store_rows(build, f"{location}/rows", mode)
-    files = spark.read.parquet(f"{location}/files")
-    coverage_from_files(files).write.mode("overwrite").parquet(f"{location}/coverage")
-    variables_table(granule_attrs, files).write.mode("overwrite").parquet(f"{location}/variables")
-
-
-def store_rows(build: ArchiveBuild, path: str, mode: str = "overwrite") -> int:
+    load = new_load(spark, location)
+
+    def write(part: str, table: DataFrame) -> DataFrame:
+        table.select(*columns_of(part)).write.parquet(f"{location}/{part}/load={load}")
+        return spark.read.schema(SCHEMAS[part]).parquet(f"{location}/{part}/load={load}")
+
+    new_files, rejected = write("files", build.files), write("rejected", build.rejected)
+    write("shapes", build.shapes)
+    store_rows(build, f"{location}/rows/load={load}")
+    touched = new_files.select("stream_id").union(rejected.select("stream_id")).distinct().withColumn("replaced", F.lit(False))
+    before = stored(spark, location, "files")
+    if replaced is not None:
+        before = before.join(replaced, "stream_id", "left_anti")
+        touched = touched.join(replaced, "stream_id", "left_anti").unionByName(
+            replaced.select("stream_id").distinct().withColumn("replaced", F.lit(True)))
+    files = before.join(touched, "stream_id", "left_semi").unionByName(new_files)
+    write("coverage", coverage_from_files(files))
+    write("variables", variables_table(granule_attrs, files))
+    commit(spark, location, load, touched, source)
+
+
+def store_rows(build: ArchiveBuild, path: str) -> int:
     """Write a load's rows in pieces sized from the 100 MB budget and the widest row."""
     cap = rows_per_piece(widest_row(build.decisions))
-    return write_rows(build.rows, path, cap, mode)
+    return write_rows(build.rows, path, cap)
 
 
 def harvest_stream_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -98,7 +109,7 @@ def harvest_stream_archive(spark: SparkSession, root: str) -> DataFrame:
     build = build_archive(obs, attrs)
     location = fresh_location(spark, "archive")
     publish_archive(spark, build, attrs, location)
-    return spark.read.parquet(f"{location}/rows").select(*ARCHIVE_COLUMNS)
+    return stored(spark, location, "rows").select(*ARCHIVE_COLUMNS)
 
 
 def append_new_granules(spark: SparkSession, root: str, cutoff: dt.datetime = APPEND_CUTOFF) -> DataFrame:
@@ -110,15 +121,15 @@ def append_new_granules(spark: SparkSession, root: str, cutoff: dt.datetime = AP
     stored_part = build_archive(obs.where(F.col("ingested_at") <= F.lit(cutoff)), attrs)
     publish_archive(spark, stored_part, attrs, location)
     append_files(spark, obs, attrs, location)
-    return spark.read.parquet(f"{location}/rows").select(*ARCHIVE_COLUMNS)
+    return stored(spark, location, "rows").select(*ARCHIVE_COLUMNS)
 
 
 def append_files(spark: SparkSession, observations: DataFrame, granule_attrs: DataFrame, location: str,
                  order_cols: list[str] | None = None) -> ArchiveBuild:
-    """Append every landed file not yet in the archive at ``location``; safe to replay."""
-    prior = spark.read.parquet(f"{location}/files")
-    build = build_archive(observations, granule_attrs, prior_files=prior, order_cols=order_cols)
-    publish_archive(spark, build, granule_attrs, location, mode="append")
+    """Append every landed file not yet judged by the archive at ``location``; safe to replay or resume."""
+    build = build_archive(observations, granule_attrs, prior_files=stored(spark, location, "files"), order_cols=order_cols,
+                          skip_files=stored(spark, location, "rejected"), prior_shapes=stored(spark, location, "shapes"))
+    publish_archive(spark, build, granule_attrs, location)
     return build
 
 
@@ -130,44 +141,15 @@ def refreshed_streams(harvest_config: DataFrame) -> DataFrame:
 
 
 def refresh_stream_tables(spark: SparkSession, root: str, cutoff: dt.datetime = APPEND_CUTOFF) -> DataFrame:
-    """Rebuild the streams marked for refresh from all their files, staged
-    first and then published over the archive, leaving other streams untouched."""
+    """Rebuild the streams marked for refresh from all their files and put them in
+    the place of the stored ones in one step, leaving other streams untouched."""
     obs, attrs = _inputs(spark, root)
     chosen = refreshed_streams(read_table(spark, root, "harvest_config"))
     location = fresh_location(spark, "archive")
     publish_archive(spark, build_archive(obs.where(F.col("ingested_at") <= F.lit(cutoff)), attrs), attrs, location)
-    staging = fresh_location(spark, "staging")
     rebuild = build_archive(obs.join(chosen, "stream_id", "left_semi"), attrs)
-    publish_archive(spark, rebuild, attrs, staging)
-    publish_refresh(spark, location, staging, chosen)
-    return spark.read.parquet(f"{location}/rows").select(*ARCHIVE_COLUMNS)
-
-
-def publish_refresh(spark: SparkSession, location: str, staging: str, chosen: DataFrame) -> None:
-    """Replace the refreshed streams' rows, files, coverage and variables.
-
-    The new archive is assembled from the untouched streams' stored rows and
-    the staged rebuild, written to a new version folder, and the side tables
-    are rewritten the same way; stale months of refreshed streams disappear
-    because they are never copied.
-    """
-    for part in ("rows", "files", "coverage", "variables"):
-        old = spark.read.parquet(f"{location}/{part}")
-        new = spark.read.parquet(f"{staging}/{part}")
-        kept = old.join(chosen, "stream_id", "left_anti")
-        merged = kept.unionByName(new, allowMissingColumns=True)
-        target = f"{location}/{part}.v2"
-        if part == "rows":
-            (merged.hint("rebalance", "stream_id", "month")
-             .sortWithinPartitions("stream_id", "month", "time", "file_seq", "row_idx")
-             .write.mode("overwrite").option("compression", "zstd").partitionBy("stream_id", "month").parquet(target))
-        else:
-            merged.write.mode("overwrite").parquet(target)
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path
-    fs = jvm_path(location).getFileSystem(spark._jsc.hadoopConfiguration())
-    for part in ("rows", "files", "coverage", "variables"):
-        fs.rename(jvm_path(f"{location}/{part}"), jvm_path(f"{location}/{part}.v1"))
-        fs.rename(jvm_path(f"{location}/{part}.v2"), jvm_path(f"{location}/{part}"))
+    publish_archive(spark, rebuild, attrs, location, replaced=chosen)
+    return stored(spark, location, "rows").select(*ARCHIVE_COLUMNS)
 
 
 def compact_stream_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -177,7 +159,7 @@ def compact_stream_tables(spark: SparkSession, root: str) -> DataFrame:
     source = fresh_location(spark, "archive")
     publish_archive(spark, build_archive(obs, attrs), attrs, source)
     target = fresh_location(spark, "compacted")
-    compact_stream_table(spark.read.parquet(f"{source}/rows").drop("month"), target)
+    compact_stream_table(stored(spark, source, "rows").drop("month"), target)
     return spark.read.parquet(target).select(*ARCHIVE_COLUMNS)
 
 
@@ -219,7 +201,7 @@ def read_stored_slice(spark: SparkSession, location: str, stream_id: str, names:
                       ) -> DataFrame:
     """The same slice read from a stored table: the stream and month partitions
     prune the scan before any row is read."""
-    rows = spark.read.parquet(f"{location}/rows").where(
+    rows = stored(spark, location, "rows").where(
         (F.col("stream_id") == stream_id) & month_bounds_filter(lo, hi))
     return time_range(pick_variables(rows, names), lo, hi)
 
@@ -273,10 +255,12 @@ def time_coverage(spark: SparkSession, root: str) -> DataFrame:
 def reject_null_coordinates(spark: SparkSession, root: str) -> DataFrame:
     """Whole files rejected for a missing time or a missing dimension label."""
     obs, attrs = _inputs(spark, root)
-    times = obs.groupBy("stream_id", "file_name", "row_idx").agg(
-        F.max(G.bad_time(F.col("time_raw")).cast("int")).alias("bad"))
-    per_file = times.groupBy(*G.FILE_KEY).agg(F.count(F.lit(1)).alias("n_rows"),
-                                              F.max("bad").cast("boolean").alias("bad_time"))
+    per_landing = obs.groupBy(*G.FILE_KEY, "ingested_at").agg(
+        F.count_distinct("row_idx").alias("n_rows"), F.max(G.bad_time(F.col("time_raw")).cast("int")).alias("bad"))
+    # A file that landed more than once is judged by its first copy, as in a load.
+    per_file = per_landing.groupBy(*G.FILE_KEY).agg(
+        F.min_by("n_rows", "ingested_at").alias("n_rows"),
+        F.min_by("bad", "ingested_at").cast("boolean").alias("bad_time"))
     coord = G.coordinate_rejects(attrs).withColumn("bad_coord", F.lit(True))
     tagged = per_file.join(coord, G.FILE_KEY, "left")
     reason = F.when(F.col("bad_time"), "time").when(F.col("bad_coord"), "coordinate")
