@@ -142,7 +142,7 @@ class MergeTransducer:
 class PieceEncoder(dict):
     """Little-endian 32-bit ids of pieces of text, remembered for when they come again."""
 
-    def __init__(self, machine: MergeTransducer):
+    def __init__(self, machine):
         super().__init__()
         self.machine = machine
 
@@ -182,9 +182,9 @@ class ChunkEncoder(dict):
         return self.encode_chunk(first) + b"".join(map(self.__getitem__, rest))
 
 
-def text_encoder(ranks: dict[bytes, int]) -> ChunkEncoder:
-    """Encoder of whole texts; each match of the split pattern is encoded separately."""
-    split, pieces = regex.compile(PATTERN), PieceEncoder(MergeTransducer(ranks))
+def cached_encoder(machine) -> ChunkEncoder:
+    """Encoder of whole texts; ``machine`` encodes each match of the split pattern that is not remembered."""
+    split, pieces = regex.compile(PATTERN), PieceEncoder(machine)
 
     def encode_chunk(chunk: str) -> bytes:
         return b"".join(map(pieces.__getitem__, split.findall(chunk)))
@@ -192,6 +192,11 @@ def text_encoder(ranks: dict[bytes, int]) -> ChunkEncoder:
     return ChunkEncoder(encode_chunk)
 
 
+def text_encoder(ranks: dict[bytes, int]) -> ChunkEncoder:
+    """Encoder of whole texts by the transducer of the given ranks."""
+    return cached_encoder(MergeTransducer(ranks))
+
+
 def decode_stream(blocks: Iterable[Iterable[int]], tokens: dict[int, bytes]) -> Iterator[str]:
     """Text of id blocks as they come; a character cut between blocks appears with the later one.
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm.byte_pairs import ChunkEncoder
+from tidemark.llm.byte_pairs import ChunkEncoder, cached_encoder
 
 CHUNK_IDS = 65_536
 END_ID = 0
@@ -46,12 +46,19 @@ def from_planes(planes: list[bytes], n_ids: int, bits: bool = False) -> np.ndarr
     return np.ascontiguousarray(rows.T).view("<u4").ravel()
 
 
-def library_encoder(tokenizer: Tokenizer) -> ChunkEncoder:
-    """Encode with the tokenizers library, once per chunk between blanks; for byte-level vocabularies."""
-    def encode_chunk(chunk: str) -> bytes:
-        return np.array(tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+class _Library:
+    """The tokenizers library as the machine that encodes pieces not met before."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+
+    def encode(self, piece: bytes) -> list[int]:
+        return self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
 
-    return ChunkEncoder(encode_chunk)
+
+def library_encoder(tokenizer: Tokenizer) -> ChunkEncoder:
+    """Encode with the tokenizers library, once per piece of the split pattern; for byte-level vocabularies."""
+    return cached_encoder(_Library(tokenizer))
 
 
 class _Chunks:
