@@ -10,6 +10,7 @@ covers. Spark writes and reads the rows, so tables live in any store and survive
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,14 @@ def library_encoder(tokenizer: Tokenizer) -> ChunkEncoder:
     return cached_encoder(_Library(tokenizer))
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(model: str) -> ChunkEncoder:
+    """One encoder per Python worker, so that later tasks start with what earlier ones remember."""
+    tokenizer = Tokenizer.from_str(model)
+    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    return library_encoder(tokenizer)
+
+
 class _Chunks:
     """Collects documents' ids and gives full chunks as rows."""
 
@@ -120,9 +129,7 @@ def write_token_table(documents: DataFrame, location: str, tokenizer_file: str,
         model = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(model.value)
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        encoder = library_encoder(tokenizer)
+        encoder = _worker_encoder(model.value)
         end = np.array([END_ID], "<u4").tobytes()
         chunks = _Chunks(TaskContext.get().partitionId(), bits)
         for batch in batches:
