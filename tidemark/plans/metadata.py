@@ -194,23 +194,17 @@ def select_data_products(spark: SparkSession, root: str) -> DataFrame:
     return AT.select_data_products(read_table(spark, root, "granule_attrs"))
 
 
-def discover_stream_tables(spark: SparkSession, root: str, listing: DataFrame,
-                           marker: str = ".zmetadata") -> DataFrame:
+def discover_stream_tables(spark: SparkSession, root: str, marker: str = ".zmetadata") -> DataFrame:
     """Stored stream folders that have a completion marker, a parsable name and
     a known instrument of the inventory.
 
-    ``listing`` is a storage inventory with one object ``path`` per row, such
-    as a bucket inventory report: ``<prefix>/<stream folder>/<object>``.
-    Empty and marker objects are visible in such a listing, unlike in a
-    file-content scan.
+    Only folders at the top of a bucket count; those below a prefix, such as a staging
+    area, are not published. The marker must lie directly in the folder.
     """
-    parts = F.split(F.col("path"), "/")
-    folder = F.get(parts, F.size(parts) - 2)
-    leaf = F.element_at(parts, -1)
-    per = listing.select(folder.alias("stream_id"), (leaf == marker).alias("is_marker")) \
-        .groupBy("stream_id").agg(F.max(F.col("is_marker").cast("int")).alias("_done"))
-    parsable = F.size(F.split("stream_id", "-")) >= 6
+    parts = F.split(F.col("object_key"), "/")
+    complete = (read_table(spark, root, "storage_listing").where((F.size(parts) == 2) & (F.get(parts, 1) == marker))
+                .select(F.get(parts, 0).alias("stream_id")).distinct())
     inst = read_table(spark, root, "instrument_streams").select("reference_designator").distinct()
-    found = per.where((F.col("_done") == 1) & parsable).select(
+    found = complete.where(F.size(F.split("stream_id", "-")) == 6).select(
         "stream_id", F.substring_index("stream_id", "-", 4).alias("reference_designator"))
     return found.join(inst, "reference_designator", "left_semi").select("stream_id", "reference_designator")
