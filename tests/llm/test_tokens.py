@@ -58,6 +58,7 @@ def test_planes(bits):
 
 def test_token_table_equals_library(spark):
     rows = [r for r in odd_rows() if r[0] not in (None, 3)] + [(40 + i, prose(i, 9000), "s") for i in range(8)]
+    rows += [(60, "a special token's name <|endoftext|> in a text", "s"), (61, "\x00\x7f\xad ÿĀ", "s")]  # made up for the test
     location = fresh_location(spark, "tokens")
     token_tables.write_token_table(documents(spark, rows), location, MODEL)
     found = {r.doc_id: r for r in token_tables.read_token_table(spark, location).collect()}

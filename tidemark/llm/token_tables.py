@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm.byte_pairs import ChunkEncoder, cached_encoder
+from tidemark.llm.byte_pairs import cached_encoder
 
 CHUNK_IDS = 65_536
 END_ID = 0
@@ -47,27 +47,51 @@ def from_planes(planes: list[bytes], n_ids: int, bits: bool = False) -> np.ndarr
     return np.ascontiguousarray(rows.T).view("<u4").ravel()
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter by which byte-level vocabularies write each byte.
+
+    Printable Latin-1 characters stand for themselves, the other bytes for the characters from 256 on.
+    """
+    itself = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = (byte for byte in range(256) if byte not in itself)
+    return {byte: chr(byte) for byte in itself} | {byte: chr(256 + i) for i, byte in enumerate(others)}
+
+
+BYTE_LETTERS = _byte_letters()
+
+
 class _Library:
-    """The tokenizers library as the machine that encodes pieces not met before."""
+    """The tokenizers library's model as the machine that encodes pieces not met before."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+        self.tokenize = tokenizer.model.tokenize
 
     def encode(self, piece: bytes) -> list[int]:
-        return self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+        return [token.id for token in self.tokenize(piece.decode("latin-1").translate(BYTE_LETTERS))]
 
 
-def library_encoder(tokenizer: Tokenizer) -> ChunkEncoder:
-    """Encode with the tokenizers library, once per piece of the split pattern; for byte-level vocabularies."""
-    return cached_encoder(_Library(tokenizer))
+class LibraryEncoder:
+    """Texts as the tokenizers library encodes them with a byte-level vocabulary, as little-endian 32-bit ids.
+
+    The library's model runs once per piece of the split pattern. Texts that hold the name of a
+    special token go through the whole library, which gives that token for it.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.chunks = cached_encoder(_Library(tokenizer))
+        self.names = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+    def encode(self, text: str) -> bytes:
+        if any(name in text for name in self.names):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return self.chunks.encode(text)
 
 
 @lru_cache(maxsize=1)
-def _worker_encoder(model: str) -> ChunkEncoder:
+def _worker_encoder(model: str) -> LibraryEncoder:
     """One encoder per Python worker, so that later tasks start with what earlier ones remember."""
-    tokenizer = Tokenizer.from_str(model)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return library_encoder(tokenizer)
+    return LibraryEncoder(Tokenizer.from_str(model))
 
 
 class _Chunks:
@@ -122,7 +146,8 @@ def write_token_table(documents: DataFrame, location: str, tokenizer_file: str,
     """Encode all texts and write them in ascending id order, each followed by the end id 0.
 
     The tokenizer file is read by the driver and sent to the tasks; its size does not
-    depend on the data. Null texts count as empty and leave only the end id. Null ids come first;
+    depend on the data. Null texts count as empty and leave only the end id. The name of a special
+    token in a text becomes that token, as the library has it. Null ids come first;
     rows that repeat an id stay separate documents. Other columns are ignored.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
