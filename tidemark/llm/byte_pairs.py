@@ -13,7 +13,6 @@ from __future__ import annotations
 import base64
 import codecs
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -199,12 +198,6 @@ def text_encoder(ranks: dict[bytes, int]) -> ChunkEncoder:
     return cached_encoder(MergeTransducer(ranks))
 
 
-@lru_cache(maxsize=1)
-def _worker_encoder(rank_file: bytes) -> ChunkEncoder:
-    """One encoder per Python worker, so that later tasks start with what earlier ones remember."""
-    return text_encoder(read_ranks(rank_file))
-
-
 def decode_stream(blocks: Iterable[Iterable[int]], tokens: dict[int, bytes]) -> Iterator[str]:
     """Text of id blocks as they come; a character cut between blocks appears with the later one.
 
@@ -228,7 +221,7 @@ def encode_documents(documents: DataFrame, rank_file: str, id_column: str = "doc
         ranks = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _worker_encoder(ranks.value)
+        encoder = text_encoder(read_ranks(ranks.value))  # its memory is free again after the task
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,8 @@ SEGMENTS = 3        # texts in a training chain
 FIT_ROWS = 4_000    # labelled texts used for fitting
 FIT_LONGEST = 100_000
 ROUNDS = 40
-MOST_WORDS = 400_000
+MOST_WORDS = 300_000    # words whose evidence a task remembers
+BLOCK_BYTES = 1 << 20   # text labelled at a time
 LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
@@ -161,24 +163,39 @@ class WordEvidence:
 
     def __init__(self, model: LanguageModel):
         self.weights = model.weights
-        self._forget()
+        self._forget(0)
 
-    def _forget(self) -> None:
+    def _forget(self, needed: int) -> None:
         self.numbers: dict[str, int] = {}
-        self.rows = np.empty((0, self.weights.shape[1] + 1))
+        self.rows = np.empty((max(MOST_WORDS, needed), self.weights.shape[1] + 1))
 
     def of(self, words: list[str]) -> np.ndarray:
-        if len(self.numbers) > MOST_WORDS:
-            self._forget()
-        new = [word for word in dict.fromkeys(words) if word not in self.numbers]
-        self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
+        distinct = dict.fromkeys(words)
+        new = [word for word in distinct if word not in self.numbers]
+        if len(self.numbers) + len(new) > len(self.rows):
+            self._forget(len(distinct))
+            new = list(distinct)
+        start, end = len(self.numbers), len(self.numbers) + len(new)
+        self.numbers.update(zip(new, range(start, end)))
         flat, owner = word_features(new)
-        scores = np.stack([np.bincount(owner, self.weights[flat, k], len(new)) for k in range(self.weights.shape[1])], axis=1)
-        spoken = np.bincount(owner, minlength=len(new)) > 0
-        self.rows = np.concatenate((self.rows, np.column_stack((_scaled(scores), spoken))))
+        for k in range(self.weights.shape[1]):
+            self.rows[start:end, k] = np.bincount(owner, self.weights[flat, k], len(new))
+        self.rows[start:end, :-1] = _scaled(self.rows[start:end, :-1])
+        self.rows[start:end, -1] = np.bincount(owner, minlength=len(new)) > 0
         return self.rows[np.fromiter(map(self.numbers.__getitem__, words), int, len(words))]
 
 
+def _blocks(rows: pa.RecordBatch, place: int) -> Iterator[pa.RecordBatch]:
+    """Slices with at most ``BLOCK_BYTES`` of text in column ``place``; a longer text has a slice of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(rows.column(place)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < rows.num_rows:
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, side="right")))
+        yield rows.slice(start, stop - start)
+        start = stop
+
+
 def label_texts(texts: list[str | None], model: LanguageModel, known: WordEvidence) -> list[tuple[str, float, np.ndarray]]:
     """Per text: language, its mean probability, and the label number of every word."""
     if not model.labels:
@@ -202,7 +219,7 @@ def label_texts(texts: list[str | None], model: LanguageModel, known: WordEviden
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, id_column: str = "doc_id",
-                       text_column: str = "text", batch: int = 1500) -> DataFrame:
+                       text_column: str = "text") -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``mixed`` of every whole text.
 
     ``lang_pred`` is a learned label, or ``und`` with score 0 if the text is null or has no
@@ -215,8 +232,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, id_column: st
         model = shared.value
         known = WordEvidence(model)
         for rows in batches:
-            for start in range(0, rows.num_rows, batch):
-                part = rows.slice(start, batch)
+            for part in _blocks(rows, 1):
                 found = label_texts(part.column(1).to_pylist(), model, known)
                 yield pa.record_batch([part.column(0), pa.array([f[0] for f in found], pa.string()),
                                        pa.array([f[1] for f in found], pa.float64()),
@@ -228,8 +244,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, id_column: st
         .mapInArrow(run, f"doc_id {kind}, lang_pred string, score double, mixed long")
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, least: float, text_column: str = "text",
-                    batch: int = 1500) -> DataFrame:
+def keep_identified(documents: DataFrame, model: LanguageModel, least: float, text_column: str = "text") -> DataFrame:
     """Rows whose text has a known main language with a score of ``least`` or more, with all their columns."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
     place = documents.columns.index(text_column)
@@ -237,8 +252,7 @@ def keep_identified(documents: DataFrame, model: LanguageModel, least: float, te
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordEvidence(shared.value)
         for rows in batches:
-            for start in range(0, rows.num_rows, batch):
-                part = rows.slice(start, batch)
+            for part in _blocks(rows, place):
                 found = label_texts(part.column(place).to_pylist(), shared.value, known)
                 yield part.filter(pa.array([label != UNKNOWN and score >= least for label, score, _ in found], pa.bool_()))
 
