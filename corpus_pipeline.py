@@ -44,9 +44,13 @@ def mixed_by_weight(spark: SparkSession, documents: DataFrame, folder: str) -> D
 
 
 def token_ids(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, with the text that they decode to."""
+    """Token ids of each document, with the text that they decode to.
+
+    The ids are written before they are decoded, so that a task never needs the
+    memory of both steps at once.
+    """
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return decode_documents(encode_documents(documents, ranks), ranks)
+    return decode_documents(stored(encode_documents(documents, ranks), "encoded"), ranks)
 
 
 STAGES = [
