@@ -37,9 +37,16 @@ def parameters(spark: SparkSession, root: str) -> DataFrame:
     return C.distinct_parameters(INV.flatten_parameters(read_table(spark, root, "stream_definitions")))
 
 
+def _stored_table(rows: DataFrame, label: str) -> DataFrame:
+    """Write a metadata table (about 1,000 rows per file) and return it as stored."""
+    location = fresh_location(rows.sparkSession, label)
+    write_metadata_table(rows, location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def flatten_stream_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """One row per instrument stream of the latest inventory, with its definition."""
-    return inventory(spark, root)
+    """Store one row per instrument stream of the latest inventory, with its definition."""
+    return _stored_table(inventory(spark, root), "streams")
 
 
 def flatten_parameters(spark: SparkSession, root: str) -> DataFrame:
@@ -54,8 +61,11 @@ def flatten_deployments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_asset_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Allowed tabs of the curated asset sheet, one row per cell."""
-    return INV.load_asset_tables(read_table(spark, root, "asset_rows"))
+    """Store one table per allowed tab of the curated asset sheet, one row per cell."""
+    sheet, location = read_table(spark, root, "asset_rows"), fresh_location(spark, "assets")
+    INV.write_asset_tables(sheet, location)
+    expected = INV.load_asset_tables(sheet)
+    return spark.read.schema(expected.schema).parquet(location).select(expected.columns)
 
 
 def load_global_ranges(spark: SparkSession, root: str) -> DataFrame:
@@ -69,8 +79,8 @@ def route_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_parameters(spark: SparkSession, root: str) -> DataFrame:
-    """One row per parameter id across all stream definitions."""
-    return parameters(spark, root)
+    """Store one row per parameter id across all stream definitions."""
+    return _stored_table(parameters(spark, root), "parameters")
 
 
 def stream_parameters(spark: SparkSession, root: str) -> DataFrame:
