@@ -44,6 +44,17 @@ def test_groups_equal_comparison_of_all_pairs(spark):
     assert all(r.kept == (r.doc_id is None or r.doc_id == r.component_id) for r in found)
 
 
+def test_partners_in_a_large_family_just_below_the_threshold(spark):
+    rows = []
+    for i in range(0, 400, 2):  # a long shared passage; every two documents also share a few words after it
+        start = f"{prose(1, 200)} {prose(1000 + i, 8)}"
+        rows += [(i + k, f"{start} {prose(5000 + i + k, 20)}", "s0") for k in (0, 1)]
+    random.Random(4).shuffle(rows)
+    groups = expected(rows, 5, 80)
+    assert len({root for _, root in groups.values()}) == 200
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(documents(spark, rows)).collect()} == groups
+
+
 def test_filter_keeps_one_row_of_each_group_and_all_columns(spark):
     rows = odd_rows()
     table = documents(spark, rows)

@@ -1,4 +1,4 @@
-"""Near-duplicate documents: an LSH forest proposes pairs, full shingle sets decide.
+"""Near-duplicate documents: an LSH forest links most, shared rare shingles find the rest, full sets decide.
 
 Texts with equal shingle sets collapse into one class first, so thousands of exact
 copies cost one row. Each class gets MinHash values and enters several sorted
@@ -8,6 +8,11 @@ window reaches everything that shares the shortest allowed prefix; in a dense on
 only reaches those that share a longer one, so depth adapts to the region and the
 work stays linear. Orders are range-partitioned with the id as the last sort key, so
 even a region holding a third of all rows is spread over tasks.
+
+The forest can miss a link, so its groups are then completed. All shingles have one
+order, rare before common. Two sets that are alike enough share a shingle near the
+start of both, and its places bound how much they can share at all. Every pair from
+different groups that passes this bound is compared; pairs within a group would add nothing.
 """
 
 from __future__ import annotations
@@ -32,6 +37,9 @@ BEST = 8
 HASHES = 128
 MARKS = 1 << 23     # bits of the filter for documents in pairs
 SLACK = 0.1         # a candidate's estimate may fall this far below the threshold
+SAMPLE = 5_000      # texts, about, that tell common shingles from rare ones
+PART = 2_000        # documents with one shingle that a task compares others with
+SHORT = 5           # bytes of a shingle's hash that are kept to find pairs; equal ones only add comparisons
 
 MULTIPLIERS = np.random.default_rng(20).integers(0, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -45,11 +53,61 @@ def minhash(shingles: np.ndarray) -> np.ndarray:
     return lowest.astype(np.uint16)
 
 
-def _sketches(width: int):
+def _common_shingles(source: DataFrame, width: int) -> np.ndarray:
+    """Shingles that several texts of a sample share, the most frequent last.
+
+    They only set the order of shingles: any order gives the same links, a good one fewer comparisons.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(width)
         for batch in batches:
-            sizes, keys, signatures = [], [], []
+            for text in batch.column(0):
+                yield pa.record_batch([pa.array(shingler.distinct(text.as_buffer().to_pybytes()).view(np.int64))], ["shingle"])
+
+    every = max(1, source.count() // SAMPLE)
+    sample = source.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).select("text").where("text is not null").distinct()
+    rows = (sample.mapInArrow(run, "shingle long").groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 2")
+            .orderBy(F.desc("n"), "shingle").limit(1_000_000).toArrow())
+    return rows.column("shingle").to_numpy()[::-1].astype(np.int64).view(np.uint64)
+
+
+class ShingleOrder:
+    """One order of all shingles: rare ones by their hash, then the common ones as given."""
+
+    def __init__(self, common: np.ndarray, threshold: Fraction):
+        self.rank = np.argsort(common)
+        self.common = common[self.rank]
+        self.threshold = threshold
+
+    def start(self, shingles: np.ndarray) -> np.ndarray:
+        """The first shingles of an ascending set: any set alike enough has one of them."""
+        shared = -(-len(shingles) * self.threshold.numerator // self.threshold.denominator)
+        size = len(shingles) - shared + 1
+        if not len(self.common):
+            return shingles[:size]
+        place = np.minimum(np.searchsorted(self.common, shingles), len(self.common) - 1)
+        known = self.common[place] == shingles
+        rare = shingles[~known][:size]
+        return np.concatenate((rare, shingles[known][np.argsort(self.rank[place[known]])][:size - len(rare)]))
+
+
+def shortened(shingles: np.ndarray) -> bytes:
+    return shingles.view(np.uint8).reshape(-1, 8)[:, :SHORT].tobytes()
+
+
+def widened(data: pa.BinaryScalar) -> np.ndarray:
+    short = np.frombuffer(data.as_buffer(), np.uint8).reshape(-1, SHORT)
+    wide = np.zeros((len(short), 8), np.uint8)
+    wide[:, :SHORT] = short
+    return wide.view(np.int64).ravel()
+
+
+def _sketches(width: int, common, threshold: Fraction):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler = Shingler(width)
+        order = ShingleOrder(common.value, threshold)
+        for batch in batches:
+            sizes, keys, signatures, starts = [], [], [], []
             for text in batch.column(1):
                 found = shingler.distinct(text.as_buffer().to_pybytes() if text.is_valid else None)
                 sizes.append(len(found))
@@ -57,11 +115,14 @@ def _sketches(width: int):
                     weighted = found * (found >> np.uint64(7) | np.uint64(1))
                     keys.append(int(found.sum()).to_bytes(8, "big") + int(weighted.sum()).to_bytes(8, "big"))
                     signatures.append(minhash(found).tobytes())
+                    starts.append(shortened(order.start(found)))
                 else:
                     keys.append(None)
                     signatures.append(None)
+                    starts.append(None)
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                                   pa.array(signatures, pa.binary())], ["id", "size", "class", "signature"])
+                                   pa.array(signatures, pa.binary()), pa.array(starts, pa.binary())],
+                                  ["id", "size", "class", "signature", "start"])
     return run
 
 
@@ -158,13 +219,83 @@ def _confirmed(threshold: Fraction):
     return run
 
 
+def _entries(threshold: Fraction):
+    """One row per document and shingle at its start, with the size of the largest set that can still be alike enough."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, 500):
+                part = batch.slice(begin, 500)
+                starts = [widened(s) for s in part.column(3)]
+                counts = np.array([len(s) for s in starts])
+                sizes = np.repeat(part.column(1).to_numpy(), counts)
+                place = np.arange(len(sizes)) - np.repeat(np.cumsum(counts) - counts, counts)
+                # Sets that share s shingles are alike enough if their sizes add up to s (1 + t) / t at most.
+                most = (sizes - place) * (threshold.numerator + threshold.denominator) // threshold.numerator - sizes
+                yield pa.record_batch([pa.array(np.concatenate(starts)), pa.array(np.repeat(part.column(0).to_numpy(), counts)),
+                                       pa.array(sizes), pa.array(most), pa.array(np.repeat(part.column(2).to_numpy(), counts))],
+                                      ["shingle", "id", "size", "most", "root"])
+    return run
+
+
+def _possible(threshold: Fraction):
+    """Pairs that can be alike enough by the number of shingles that their starts share."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for size_a, size_b, start_a, start_b in zip(*(c.to_pylist() for c in batch.columns[2:4]), *batch.columns[4:6]):
+                x, y = widened(start_a), widened(start_b)
+                # What both share beyond the start that ends first lies in the rest of that set.
+                most = np.isin(x, y).sum() + max(size_a - len(x), size_b - len(y))
+                keep.append(most * (threshold.numerator + threshold.denominator) >= (size_a + size_b) * threshold.numerator)
+            yield pa.record_batch(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    return run
+
+
+def _pairs_between_groups(classes: DataFrame, roots: DataFrame, threshold: Fraction) -> DataFrame:
+    """All pairs from different groups that can be alike enough by the places of a shared shingle."""
+    entries = (classes.join(roots, "id", "left").select("id", "size", F.coalesce("root", "id").alias("root"), "start")
+               .mapInArrow(_entries(threshold), "shingle long, id long, size long, most long, root long"))
+    # The smaller set of a pair must allow for one of its own size.
+    meeting = stored(entries.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                                    F.max(F.col("most") - F.col("size")).alias("room"))
+                     .where("low < high and room >= 0").select("shingle"), "meeting")
+    entries = stored(entries.join(meeting, "shingle"), "entries")
+    # Of each pair one is outside the shingle's largest group: those few go to every part of the others.
+    largest = (entries.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle")
+               .agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.ceil(F.sum("n") / PART).alias("parts")))
+    entries = entries.join(stored(largest, "largest"), "shingle")
+    few = (entries.where("root != largest").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+           .select("shingle", "part", *(F.col(c).alias(f"few_{c}") for c in ("id", "size", "most", "root"))))
+    pairs = stored(entries.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).join(few, ["shingle", "part"])
+                   .where("root != few_root and size <= few_most and few_size <= most and (root = largest or id < few_id)")
+                   .select(F.least("id", "few_id").alias("a"), F.greatest("id", "few_id").alias("b")).distinct(), "met")
+    for end in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("id").alias(end), F.col("size").alias(f"size_{end}"),
+                                          F.col("start").alias(f"start_{end}")), end)
+    return (pairs.select("a", "b", "size_a", "size_b", "start_a", "start_b")
+            .mapInArrow(_possible(threshold), "a long, b long").distinct())
+
+
+def _links(source: DataFrame, pairs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """Pairs whose full shingle sets are alike enough."""
+    asked = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "asked")
+    marks = source.sparkSession.sparkContext.broadcast(_marks(asked))
+    # Texts stay where they are; only the sets of documents in pairs travel.
+    sets = stored(source.where("id is not null").withColumn("place", F.pmod(F.xxhash64("id"), F.lit(MARKS)))
+                  .mapInArrow(_sets(width, marks), "id long, shingles binary")
+                  .join(asked, "id", "left_semi").dropDuplicates(["id"]), "sets")
+    return stored(pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
+                  .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
+                  .select("a", "b", "set_a", "set_b").mapInArrow(_confirmed(threshold), "a long, b long"), "confirmed")
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle_words: int = 5, threshold: str = "0.8") -> DataFrame:
     """Group documents whose sets of word shingles overlap by ``threshold`` (Jaccard) or more.
 
     Returns one row per input row: ``doc_id``, ``n_shingles`` (size of its set),
     ``component_id`` (smallest id reachable over links, its own included) and ``kept``
-    (it is that document). Every link is confirmed on full sets.
+    (it is that document). All links are found, and each is confirmed on full sets.
 
     Texts without words (null, empty or blank) have empty sets and are linked with nothing.
     Rows that repeat an id and a text are linked with each other and share ``kept``. A row
@@ -172,25 +303,19 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     columns are ignored. An empty table gives an empty result.
     """
     source = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    sketches = stored(source.mapInArrow(_sketches(shingle_words), "id long, size long, class binary, signature binary"),
-                      "sketches")
+    limit = Fraction(threshold)
+    common = documents.sparkSession.sparkContext.broadcast(_common_shingles(source, shingle_words))
+    sketches = stored(source.mapInArrow(_sketches(shingle_words, common, limit),
+                                        "id long, size long, class binary, signature binary, start binary"), "sketches")
     classes = stored(sketches.where("id is not null and class is not null").groupBy("class")
-                     .agg(F.min("id").alias("id"), F.first("signature").alias("signature")), "classes")
+                     .agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("signature").alias("signature"),
+                          F.first("start").alias("start")), "classes")
     orders = classes.select("id", "signature").mapInArrow(_orders, "tree int, key binary, id long, signature binary")
-    limit = Fraction(threshold)
     pairs = stored(orders.repartitionByRange("tree", "key", "id").sortWithinPartitions("tree", "key", "id")
                    .mapInArrow(_neighbours(float(limit)), "a long, b long").where("a != b").distinct(), "pairs")
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    asked = stored(asked, "asked")
-    marks = documents.sparkSession.sparkContext.broadcast(_marks(asked))
-    # Texts stay where they are; only the sets of documents in pairs travel.
-    sets = stored(source.where("id is not null").withColumn("place", F.pmod(F.xxhash64("id"), F.lit(MARKS)))
-                  .mapInArrow(_sets(shingle_words, marks), "id long, shingles binary")
-                  .join(asked, "id", "left_semi").dropDuplicates(["id"]), "sets")
-    links = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
-             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
-             .select("a", "b", "set_a", "set_b").mapInArrow(_confirmed(limit), "a long, b long"))
-    roots = component_roots(links)
+    links = _links(source, pairs, shingle_words, limit)
+    between = stored(_pairs_between_groups(classes, component_roots(links), limit), "between")
+    roots = component_roots(links.union(_links(source, between, shingle_words, limit)))
     members = (classes.select("class", F.col("id").alias("first"))
                .join(roots.withColumnRenamed("id", "first"), "first", "left")
                .select("class", F.coalesce("root", "first").alias("root")))
