@@ -61,3 +61,14 @@ def test_main_text_of_broken_and_odd_pages(spark):
     found = {r.page_id: r for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[2].text == found[3].text == "" and found[2].n_chars == 0
     assert found[4].n_chars == 20_000 * 6 - 2
+
+
+def test_text_after_elements_that_are_left_open():
+    model = standard_model()
+    article = "<article><h1>A</h1><p>one two three</p></article>"
+    for start in ("<head><title>T</title><meta charset=utf-8><body>", "<head><title>T</title>", "<head><link rel=icon></head><body>"):
+        assert main_text(f"<html>{start}{article}", model) == "A\n\none two three"
+    for drawing in ('<svg class="i" />', "<svg><title/><path d='M0'/></svg>", "<svg><path d='M0'>"):
+        assert main_text(f"<body><article>{drawing}<h1>A</h1><p>one two three</p></article>", model) == "A\n\none two three"
+    formula = "<math><semantics><mrow><mi>x</mi><mspace/><mo>=</mo><mn>2</mn></mrow><annotation>x=2</annotation></semantics></math>"
+    assert main_text(f"<body><article><h1>A</h1><p>so {formula} holds</p></article>", model) == "A\n\nso x=2 holds"

@@ -26,11 +26,19 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"
 LABEL = re.compile(r"data-label=\"(\w+)\"")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data dfn em font i ins kbd label mark q rp rt ruby s samp small span strike "
-             "strong sub sup time tt u var del".split())
+             "strong sub sup time tt u var del "
+             "math annotation annotation-xml maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom "
+             "mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
 #: Elements whose content is never text of the page.
-UNSEEN = set("script style template noscript head title textarea select button option svg math iframe object canvas video audio".split())
+UNSEEN = set("script style template noscript head title textarea select button option svg iframe object canvas video audio "
+             "annotation annotation-xml".split())
 #: Elements whose content is not parsed as markup.
 RAW = set("script style textarea title iframe noscript".split())
+#: What may stand in a head; anything else ends it.
+IN_HEAD = set("base basefont bgsound link meta title noscript noframes style script template".split())
+#: Drawings and formulas: in them "/>" closes an element, and an opening tag of the second ends them.
+FOREIGN = ("svg", "math")
+ENDS_FOREIGN = set("blockquote body center dd div dl dt h1 h2 h3 h4 h5 h6 head hr li menu ol p pre table ul".split())
 #: An opening tag of these ends an open paragraph.
 ENDS_PARAGRAPH = set("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
                      "hr main menu nav ol p pre section table ul".split())
@@ -93,6 +101,8 @@ def parse_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             element.linked += size if links else 0
 
     while match := TOKEN.search(page, at):
+        if stack[-1][0] == "head" and page[at:match.start()].strip():
+            pop_to(len(stack) - 1)
         text_until(match.start())
         at = match.end()
         tag = (match[2] or "").lower()
@@ -106,6 +116,10 @@ def parse_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
                 if tag in INLINE and stack[depth][0] not in INLINE:
                     break
             continue
+        if stack[-1][0] == "head" and tag not in IN_HEAD:
+            pop_to(len(stack) - 1)
+        if tag in ENDS_FOREIGN:
+            pop_open(FOREIGN, ("foreignobject", "desc", "annotation-xml", "mi", "mo", "mn", "ms", "mtext"))
         if tag in ENDS_PARAGRAPH:
             pop_open(("p",), ("table", "td", "th", "button", "object"))
         if tag in SIBLINGS:
@@ -116,6 +130,8 @@ def parse_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             elif tag == "br" and not unseen:
                 pieces.append(" ")
             continue
+        if match[3].endswith("/") and (tag in FOREIGN or any(name in FOREIGN for name, _ in stack)):
+            continue
         if tag in INLINE:
             stack.append((tag, stack[-1][1]))
         else:
@@ -130,6 +146,8 @@ def parse_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             end = re.compile(f"</{tag}[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             pop_to(len(stack) - 1)
+    if stack[-1][0] == "head" and page[at:].strip():
+        pop_to(len(stack) - 1)
     text_until(len(page))
     close_block()
     return elements, blocks
