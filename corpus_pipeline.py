@@ -29,7 +29,7 @@ def good_quality(spark: SparkSession, documents: DataFrame, folder: str) -> Data
 
 
 def known_language(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Documents mostly in one of the languages that the corpus names."""
+    """Documents whose words are clearly in languages that the corpus names, mixed texts included."""
     return keep_identified(documents, language_model(documents), CLEAR_LANGUAGE)
 
 

@@ -26,6 +26,13 @@ def test_languages_of_whole_and_mixed_texts(spark):
     assert identify_languages(documents(spark, rows), fit_languages([])).where("lang_pred != 'und'").count() == 0
 
 
+def test_clean_texts_in_three_languages_stay(spark):
+    stems = STEMS | {"xc": "qua zzi oli gno ette chia fru bbo"}
+    model = fit_languages([(prose(i, 80, s), name) for i in range(150) for name, s in stems.items()])
+    text = " ".join(prose(950 + i, 40, s) for i, s in enumerate(stems.values()))
+    assert keep_identified(documents(spark, [(1, text, "s0"), (2, "12 34", "s0")]), model, 0.5).count() == 1
+
+
 def test_quality_on_held_out_texts(spark):
     def sample(seeds):
         return [(prose(i, 150), 1) for i in seeds] + [(" | ".join(prose(i, 150).upper().split()), 0) for i in seeds]

@@ -196,17 +196,33 @@ def _blocks(rows: pa.RecordBatch, place: int) -> Iterator[pa.RecordBatch]:
         start = stop
 
 
-def label_texts(texts: list[str | None], model: LanguageModel, known: WordEvidence) -> list[tuple[str, float, np.ndarray]]:
-    """Per text: language, its mean probability, and the label number of every word."""
-    if not model.labels:
-        return [(UNKNOWN, 0.0, np.empty(0, int)) for _ in texts]
+def _word_languages(texts: list[str | None], model: LanguageModel, known: WordEvidence) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Language probabilities of all words, whether each has a letter, and the number of words per text."""
     split = [text.lower().split() if text and LETTER.search(text) else [] for text in texts]
     lengths = np.array([len(words) for words in split], int)
     evidence = known.of([word for words in split for word in words])
     found, _ = marginals(np.ascontiguousarray(evidence[:, :-1]), lengths, model.transitions)
+    return found, evidence[:, -1], lengths
+
+
+def clearness(texts: list[str | None], model: LanguageModel, known: WordEvidence) -> np.ndarray:
+    """Mean probability of each word's own likeliest language: high in mixed texts too, 0 without known words."""
+    if not model.labels:
+        return np.zeros(len(texts))
+    found, spoken, lengths = _word_languages(texts, model, known)
+    owner = np.repeat(np.arange(len(texts)), lengths)
+    return (np.bincount(owner, found.max(axis=1) * spoken, len(texts))
+            / np.maximum(1, np.bincount(owner, spoken, len(texts))))
+
+
+def label_texts(texts: list[str | None], model: LanguageModel, known: WordEvidence) -> list[tuple[str, float, np.ndarray]]:
+    """Per text: language, its mean probability, and the label number of every word."""
+    if not model.labels:
+        return [(UNKNOWN, 0.0, np.empty(0, int)) for _ in texts]
+    found, spoken, lengths = _word_languages(texts, model, known)
     ends = np.cumsum(lengths)
     sums = np.concatenate((np.zeros((1, found.shape[1] + 1)),
-                           np.cumsum(np.column_stack((found * evidence[:, -1:], evidence[:, -1])), axis=0)))
+                           np.cumsum(np.column_stack((found * spoken[:, None], spoken)), axis=0)))
     totals = sums[ends] - sums[ends - lengths]
     out = []
     for total, end, length in zip(totals, ends, lengths):
@@ -245,7 +261,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, id_column: st
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, least: float, text_column: str = "text") -> DataFrame:
-    """Rows whose text has a known main language with a score of ``least`` or more, with all their columns."""
+    """Rows whose words are in known languages, one or several, with a mean probability of ``least`` or more; all columns stay."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
     place = documents.columns.index(text_column)
 
@@ -253,7 +269,7 @@ def keep_identified(documents: DataFrame, model: LanguageModel, least: float, te
         known = WordEvidence(shared.value)
         for rows in batches:
             for part in _blocks(rows, place):
-                found = label_texts(part.column(place).to_pylist(), shared.value, known)
-                yield part.filter(pa.array([label != UNKNOWN and score >= least for label, score, _ in found], pa.bool_()))
+                found = clearness(part.column(place).to_pylist(), shared.value, known)
+                yield part.filter(pa.array((found > 0) & (found >= least)))
 
     return documents.mapInArrow(run, documents.schema)
