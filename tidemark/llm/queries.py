@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.byte_pairs import decode_documents, encode_documents
 from tidemark.llm.fingerprints import fingerprint_documents
+from tidemark.llm.infilling import fill_in_middle, restore_order
 from tidemark.llm.languages import FIT_LONGEST as LANGUAGE_LONGEST
 from tidemark.llm.languages import FIT_ROWS as LANGUAGE_ROWS
 from tidemark.llm.languages import LanguageModel, fit_languages, identify_languages
+from tidemark.llm.manifests import COLUMNS, merkle_manifest
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.neighbours import nearest_neighbours
 from tidemark.llm.page_text import extract_main_text
 from tidemark.llm.quality import FIT_LONGEST, FIT_ROWS, QualityModel, fit_quality, score_quality
 from tidemark.llm.samples import labelled_sample
+from tidemark.llm.secrets import ACCESS, ASSIGN, HEX, find_secrets, listed, of_kinds
 from tidemark.llm.sharding import assign_shards
 from tidemark.llm.token_tables import read_token_table, write_token_table
 from tidemark.session import fresh_location
@@ -108,3 +111,28 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def manifest_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle manifest of all documents, checked against a copy in which a fifth of them lost their capitals."""
+    altered = _fold(5) == 0
+    small = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    found = merkle_manifest(read_table(spark, folder, "documents"), COLUMNS,
+                            {"text": F.when(altered, small).otherwise(F.col("text"))})
+    siblings = F.array_join(F.transform("path", lambda step: F.concat(step["before"], step["behind"])), "")
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts per known form, and where all of them lie."""
+    found = find_secrets(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    counts = [F.size(of_kinds(F.col("spans"), [kind])).cast("long").alias(f"n_{kind}") for kind in (ASSIGN, ACCESS, HEX)]
+    known = listed(of_kinds(F.col("spans"), [ASSIGN, ACCESS, HEX]))
+    return found.select("doc_id", *counts, F.sha2(known, 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def infilling_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Make every document a fill-in-the-middle example, restore it, and return checksums of both."""
+    restored = restore_order(fill_in_middle(read_table(spark, folder, "documents")))
+    return restored.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2("restored", 256).alias("restored_sha256"))
