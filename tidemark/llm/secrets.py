@@ -32,7 +32,7 @@ LONG_STRING = re.compile(r"(?<![\w+/.@-])[A-Za-z0-9+/_-]{16,}+={0,2}(?!\w|[.@]\w
 # Digests by their usual lengths (MD5, SHA-1, SHA-2), UUIDs, and numbers with or without separators.
 IDENTIFIER = re.compile(r"(?i)(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
                         r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9+/_-]+=*)")
-FEW_CHARACTERS = 1.9  # per token; random strings lie below, words above
+FEW_CHARACTERS = 1.7  # per token: 97 % of random strings of letters and digits have fewer, words have more
 PIECE = 1000          # characters that are tokenized at once
 
 
