@@ -34,7 +34,7 @@ def test_random_strings_are_found_and_words_left(spark):
     secrets = ["".join(rng.choice(alphabet) for _ in range(rng.randint(24, 60))) for _ in range(200)]
     found = spans_of(spark, [f"{prose(i, 8)} {s}, {prose(i + 1, 5)}" for i, s in enumerate(secrets)])
     assert sum("random" in f for f in found) >= 196
-    clean = ["Donaudampfschifffahrtsgesellschaft und Geschwindigkeitsbegrenzungen", "internationalization_of_applications", "einieerpfverkeit Einstschkeitieein eineeinkeitlichpf",
+    clean = ["Donaudampfschifffahrtsgesellschaft und Geschwindigkeitsbegrenzungen", "internationalization_of_applications", "einieerpfverkeit Einstschkeitieein eineeinkeitlichpf gepfzuchpfkeitbe.",
              "4929 1234 5678 9012 4929123456789012", "550e8400-e29b-41d4-a716-446655440000", "static.images.example.com/photographs/holidays",
              "SHA256 " + "9F86D081884C7D659A2FEAA0C55AD015A3BF4F1B2B0B822CD15D6C15B0F00A08"]
     assert not any("random" in f for f in spans_of(spark, clean))

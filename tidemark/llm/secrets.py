@@ -33,6 +33,8 @@ LONG_STRING = re.compile(r"(?<![\w+/.@-])[A-Za-z0-9+/_-]{16,}+={0,2}(?!\w|[.@]\w
 IDENTIFIER = re.compile(r"(?i)(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
                         r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9+/_-]+=*)")
 FEW_CHARACTERS = 1.7  # per token: 97 % of random strings of letters and digits have fewer, words have more
+WORD = re.compile(r"[A-Za-z]?[a-z]+")
+WORD_DISCOUNT = 0.85  # strings that could be rare compound words must have fewer characters per token
 PIECE = 1000          # characters that are tokenized at once
 
 
@@ -47,7 +49,7 @@ def secret_spans(text: str, density: Callable[[str], float], fewest: float = FEW
     spans += [(*m.span(), ACCESS) for m in ACCESS_KEY.finditer(text)]
     spans += [(*m.span(), HEX) for m in HEX_RUN.finditer(text)]
     for m in LONG_STRING.finditer(text):
-        if not IDENTIFIER.fullmatch(m[0]) and density(m[0]) < fewest:
+        if not IDENTIFIER.fullmatch(m[0]) and density(m[0]) < fewest * (WORD_DISCOUNT if WORD.fullmatch(m[0]) else 1):
             spans.append((*m.span(), RANDOM))
     return sorted(spans, key=lambda span: (span[0], KINDS.index(span[2])))
 
