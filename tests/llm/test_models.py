@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
+
+import numpy as np
+
 from tests.llm.texts import documents, odd_rows, prose
-from tidemark.llm.languages import WordEvidence, fit_languages, identify_languages, keep_identified, label_texts
+from tidemark.llm.languages import WordEvidence, fit_languages, identify_languages, keep_identified, label_texts, marginals
 from tidemark.llm.page_examples import example_pages
 from tidemark.llm.page_text import extract_main_text, main_text, parse_page, standard_model
 from tidemark.llm.quality import Scorer, fit_quality, keep_good, score_quality
@@ -22,10 +26,32 @@ def test_languages_of_whole_and_mixed_texts(spark):
     found = [r for r in identify_languages(documents(spark, rows), model).collect()]
     assert len(found) == len(rows)
     assert {r.doc_id for r in found if r.lang_pred == "und"} == {20, 21, 22}
-    assert keep_identified(documents(spark, rows), model, 0.5).count() == len(rows) - 3
+    assert keep_identified(documents(spark, rows), model, 0.5).count() == len(rows) - 4  # those without letters, and one in no known language
     assert identify_languages(documents(spark, rows), fit_languages([])).where("lang_pred != 'und'").count() == 0
 
 
+def test_word_probabilities_equal_a_sum_over_all_paths():
+    rng = np.random.default_rng(2)
+    evidence, transitions, lengths = rng.random((9, 3)) + 0.01, rng.normal(size=(3, 3)), np.array([4, 0, 5])
+    expected = np.zeros_like(evidence)
+    for start, length in ((0, 4), (4, 5)):
+        for path in itertools.product(range(3), repeat=length):
+            weight = np.prod([evidence[start + i, k] for i, k in enumerate(path)])
+            weight *= np.exp(sum(transitions[a, b] for a, b in zip(path, path[1:])))
+            for i, k in enumerate(path):
+                expected[start + i, k] += weight
+    assert np.allclose(marginals(evidence, lengths, transitions)[0], expected / expected.sum(axis=1, keepdims=True))
+
+
+def test_unknown_languages_and_random_letters_go(spark):
+    model = fit_languages([(prose(i, 80, stems), name) for i in range(150) for name, stems in STEMS.items()])
+    texts = ["すべての人間は 生まれながらにして自由であり", "Все люди рождаются свободными и равными", "½ ½ ¾",
+             prose(3, 40, "q w x z j k v y g h"), f"{prose(4, 30, STEMS['xa'])} {prose(5, 30, STEMS['xb'])}", prose(6, 5, STEMS["xb"])]
+    table = documents(spark, [(i, text, "s") for i, text in enumerate(texts)])
+    assert {r.doc_id for r in keep_identified(table, model, 0.5).collect()} == {4, 5}
+    assert identify_languages(table, model).where("doc_id = 2").first().lang_pred == "und"
+
+
 def test_clean_texts_in_three_languages_stay(spark):
     stems = STEMS | {"xc": "qua zzi oli gno ette chia fru bbo"}
     model = fit_languages([(prose(i, 80, s), name) for i in range(150) for name, s in stems.items()])

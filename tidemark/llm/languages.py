@@ -9,13 +9,13 @@ the highest mean probability.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,17 +28,19 @@ FIT_ROWS = 4_000    # labelled texts used for fitting
 FIT_LONGEST = 100_000
 ROUNDS = 40
 MOST_WORDS = 300_000    # words whose evidence a task remembers
+BENEFIT = 5         # trigrams that every text is taken to share with known ones
 BLOCK_BYTES = 1 << 20   # text labelled at a time
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 UNKNOWN = "und"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Labels, word-feature weights (bucket x label) and transition scores (from x to)."""
+    """Labels, word-feature weights (bucket x label), transition scores (from x to) and the trigrams of the texts learned from."""
     labels: tuple[str, ...]
     weights: np.ndarray
     transitions: np.ndarray
+    trigrams: np.ndarray
 
 
 def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +128,7 @@ def fit_languages(sample: list[tuple[str, str]]) -> LanguageModel:
     """
     labels = tuple(sorted({label for _, label in sample}))
     if not labels:
-        return LanguageModel((), np.zeros((BUCKETS, 0)), np.zeros((0, 0)))
+        return LanguageModel((), np.zeros((BUCKETS, 0)), np.zeros((0, 0)), letter_trigrams(""))
     rng = np.random.default_rng(5)
     stretches = []
     for text, label in sample:
@@ -155,7 +157,23 @@ def fit_languages(sample: list[tuple[str, str]]) -> LanguageModel:
         spread += slope ** 2
         weights -= 0.3 * slope / np.sqrt(spread)
         transitions += 0.5 * np.log((changes + 1) / (pairs + 1))
-    return LanguageModel(labels, weights, transitions)
+    return LanguageModel(labels, weights, transitions, np.unique(letter_trigrams(" ".join(number))))
+
+
+def letter_trigrams(text: str) -> np.ndarray:
+    """Numbers of the byte trigrams around each letter of a text, words ending with blanks."""
+    data = np.frombuffer(f" {' '.join(text.lower().split())} ".encode(), np.uint8)
+    around = (data[:-2].astype(np.int32) << 16) | (data[1:-1].astype(np.int32) << 8) | data[2:]
+    return around[(data[1:-1] >= 128) | ((data[1:-1] >= 97) & (data[1:-1] <= 122))]
+
+
+def known_share(texts: list[str | None], known: np.ndarray) -> np.ndarray:
+    """Share of each text's letter trigrams that ``known``, a table over all trigrams, marks.
+
+    A few letters prove little, so every text starts with ``BENEFIT`` known ones.
+    """
+    found = (known[letter_trigrams(text or "")] for text in texts)
+    return np.array([(marks.sum() + BENEFIT) / (len(marks) + BENEFIT) for marks in found])
 
 
 class WordEvidence:
@@ -260,16 +278,25 @@ def identify_languages(documents: DataFrame, model: LanguageModel, id_column: st
         .mapInArrow(run, f"doc_id {kind}, lang_pred string, score double, mixed long")
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, least: float, text_column: str = "text") -> DataFrame:
-    """Rows whose words are in known languages, one or several, with a mean probability of ``least`` or more; all columns stay."""
+def keep_identified(documents: DataFrame, model: LanguageModel, least: float, familiar: float = 0.55,
+                    text_column: str = "text") -> DataFrame:
+    """Rows whose words are in known languages, one or several, with a mean probability of ``least`` or more; all columns stay.
+
+    The field spreads all probability over the languages it knows, so text in another
+    language or in none gives itself away by its letters: at least a share of ``familiar`` of its
+    trigrams must occur in the texts learned from.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     place = documents.columns.index(text_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordEvidence(shared.value)
+        trigrams = np.zeros(1 << 24, bool)
+        trigrams[shared.value.trigrams] = True
         for rows in batches:
             for part in _blocks(rows, place):
-                found = clearness(part.column(place).to_pylist(), shared.value, known)
-                yield part.filter(pa.array((found > 0) & (found >= least)))
+                texts = part.column(place).to_pylist()
+                found = clearness(texts, shared.value, known)
+                yield part.filter(pa.array((found > 0) & (found >= least) & (known_share(texts, trigrams) >= familiar)))
 
     return documents.mapInArrow(run, documents.schema)
