@@ -21,20 +21,29 @@ from tidemark.llm.storage import stored
 from tidemark.sources.tables import read_table
 
 CLEAR_LANGUAGE = 0.5
+BATCH_BYTES = "4m"
+
+
+def bounded_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of bounded size, however long they are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def good_quality(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents that compress better as good text than as bad."""
+    bounded_batches(spark)
     return keep_good(documents, quality_model(documents, read_table(spark, folder, "labels")), GOOD_SCORE)
 
 
 def known_language(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents whose words are clearly in languages that the corpus names, mixed texts included."""
+    bounded_batches(spark)
     return keep_identified(documents, language_model(documents), CLEAR_LANGUAGE)
 
 
 def without_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word shingles."""
+    bounded_batches(spark)
     return keep_one_of_each(documents, shingle_words=5, threshold="0.8")
 
 
@@ -49,6 +58,7 @@ def token_ids(spark: SparkSession, documents: DataFrame, folder: str) -> DataFra
     The ids are written before they are decoded, so that a task never needs the
     memory of both steps at once.
     """
+    bounded_batches(spark)
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return decode_documents(stored(encode_documents(documents, ranks), "encoded"), ranks)
 
