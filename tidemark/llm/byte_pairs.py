@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 INNER_BLANK = regex.compile(r" (?!\S)")
-MOST_STATES = 200_000       # known states of the transducer before it starts anew
-MOST_CHUNKS = 400_000       # encoded chunks remembered by a task
+REMEMBERED = 400_000        # encoded chunks, and twice the transducer's states, that a task remembers before it starts anew
 LONGEST_KEPT = 64           # characters of a remembered chunk
 LOOKAHEAD = 4096            # bytes after which certain tokens are emitted
 START = ((b"", None),)
@@ -37,8 +36,9 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
 class MergeTransducer:
     """Token ids of one piece of text (a match of the split pattern)."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], most_states: int = REMEMBERED // 2):
         self.ranks = ranks
+        self.most_states = most_states
         self.tokens = {rank: token for token, rank in ranks.items()}
         self._openings = {token[:i] for token in ranks for i in range(1, len(token))}
         self._follows: dict[int, bool] = {}  # key: token before * 2**32 + token
@@ -123,7 +123,7 @@ class MergeTransducer:
     def encode(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
-        if len(self._ways) > MOST_STATES:
+        if len(self._ways) > self.most_states:
             self._restart()
             self._follows.clear()
         state, ids, ends, known = 0, [], [], self._moves.get
@@ -143,14 +143,15 @@ class MergeTransducer:
 class PieceEncoder(dict):
     """Little-endian 32-bit ids of pieces of text, remembered for when they come again."""
 
-    def __init__(self, machine):
+    def __init__(self, machine, most: int):
         super().__init__()
         self.machine = machine
+        self.most = most
 
     def __missing__(self, piece: str) -> bytes:
         ids = np.array(self.machine.encode(piece.encode()), "<u4").tobytes()
         if len(piece) <= LONGEST_KEPT:
-            if len(self) >= MOST_CHUNKS:
+            if len(self) >= self.most:
                 self.clear()
             self[piece] = ids
         return ids
@@ -164,14 +165,15 @@ class ChunkEncoder(dict):
     Keys are chunks without their leading blank.
     """
 
-    def __init__(self, encode_chunk):
+    def __init__(self, encode_chunk, most: int):
         super().__init__()
         self.encode_chunk = encode_chunk
+        self.most = most
 
     def __missing__(self, chunk: str) -> bytes:
         ids = self.encode_chunk(" " + chunk)
         if len(chunk) <= LONGEST_KEPT:
-            if len(self) >= MOST_CHUNKS:
+            if len(self) >= self.most:
                 self.clear()
             self[chunk] = ids
         return ids
@@ -183,19 +185,19 @@ class ChunkEncoder(dict):
         return self.encode_chunk(first) + b"".join(map(self.__getitem__, rest))
 
 
-def cached_encoder(machine) -> ChunkEncoder:
+def cached_encoder(machine, most: int = REMEMBERED) -> ChunkEncoder:
     """Encoder of whole texts; ``machine`` encodes each match of the split pattern that is not remembered."""
-    split, pieces = regex.compile(PATTERN), PieceEncoder(machine)
+    split, pieces = regex.compile(PATTERN), PieceEncoder(machine, most)
 
     def encode_chunk(chunk: str) -> bytes:
         return b"".join(map(pieces.__getitem__, split.findall(chunk)))
 
-    return ChunkEncoder(encode_chunk)
+    return ChunkEncoder(encode_chunk, most)
 
 
-def text_encoder(ranks: dict[bytes, int]) -> ChunkEncoder:
+def text_encoder(ranks: dict[bytes, int], remembered: int = REMEMBERED) -> ChunkEncoder:
     """Encoder of whole texts by the transducer of the given ranks."""
-    return cached_encoder(MergeTransducer(ranks))
+    return cached_encoder(MergeTransducer(ranks, remembered // 2), remembered)
 
 
 def decode_stream(blocks: Iterable[Iterable[int]], tokens: dict[int, bytes]) -> Iterator[str]:
@@ -209,19 +211,21 @@ def decode_stream(blocks: Iterable[Iterable[int]], tokens: dict[int, bytes]) ->
     yield characters.decode(b"", final=True)
 
 
-def encode_documents(documents: DataFrame, rank_file: str, id_column: str = "doc_id",
-                     text_column: str = "text") -> DataFrame:
+def encode_documents(documents: DataFrame, rank_file: str, id_column: str = "doc_id", text_column: str = "text",
+                     remembered: int = REMEMBERED) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` (little-endian 32-bit token ids) of every text.
 
     ``rank_file`` is read by the driver and sent to the tasks; its size does not depend on
     the data. Null and empty texts have no ids. Rows are independent of each other, so
     repeated rows and null ids pass through. Other columns are ignored.
+
+    A task needs up to 250 MB with the default of ``remembered``; a quarter of it takes 100 MB and twice the time.
     """
     with open(rank_file, "rb") as file:
         ranks = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(read_ranks(ranks.value))  # its memory is free again after the task
+        encoder = text_encoder(read_ranks(ranks.value), remembered)  # its memory is free again after the task
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
