@@ -22,6 +22,7 @@ from tidemark.sources.tables import read_table
 
 CLEAR_LANGUAGE = 0.5
 BATCH_BYTES = "4m"
+REMEMBERED_WORDS = 100_000  # per encoding task; later stages run beside what earlier ones left in memory
 
 
 def bounded_batches(spark: SparkSession) -> None:
@@ -60,7 +61,7 @@ def token_ids(spark: SparkSession, documents: DataFrame, folder: str) -> DataFra
     """
     bounded_batches(spark)
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return decode_documents(stored(encode_documents(documents, ranks), "encoded"), ranks)
+    return decode_documents(stored(encode_documents(documents, ranks, remembered=REMEMBERED_WORDS), "encoded"), ranks)
 
 
 STAGES = [
