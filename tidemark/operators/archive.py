@@ -49,8 +49,7 @@ class ArchiveBuild:
     @property
     def shapes(self) -> DataFrame:
         if self._shapes is None:
-            self._shapes = cut_lineage(V.file_shapes(self._observations)
-                                       .join(self.files.select(*G.FILE_KEY), G.FILE_KEY, "left_semi"))
+            self._shapes = cut_lineage(V.stored_shapes(self._observations, self.files))
         return self._shapes
 
     @property

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.identity import tracked_stream_id
@@ -193,3 +193,36 @@ def check_request_readiness(status: DataFrame, listings: DataFrame, as_of,
                .when(F.col("_data") == 1, "ready")
                .otherwise("failed"))
     return j.select("stream_id", "result_set", verdict.alias("verdict"))
+
+
+def request_outcomes(verdicts: DataFrame, status: DataFrame, coverage: DataFrame, as_of, last_event: int) -> DataFrame:
+    """Status-log entries for checked requests, each naming only the fields that it sets.
+
+    ``verdicts`` (pending, failed or ready) and ``coverage`` of the loaded streams decide what is written; a ready
+    stream gets one entry when its data are found and one for its load. Entries are dated ``as_of``,
+    or like the stream's last entry if that is later, and numbered after ``last_event``, so that they count as its latest.
+    """
+    now = F.lit(as_of).cast("timestamp")
+    known = status.select("stream_id", "last_refresh", "last_written")
+    spans = coverage.select("stream_id", "first_time", "last_time", F.lit(True).alias("loaded"))
+    values = {"status": "string", "process_status": "string", "data_ready": "boolean", "data_check": "boolean",
+              "start_date": "timestamp", "end_date": "timestamp", "processed_at": "timestamp", "last_refresh": "timestamp"}
+
+    def entry(outcome: str, **fields: Column) -> Column:
+        return F.struct(F.lit(outcome).alias("outcome"), F.array(*map(F.lit, fields)).alias("set_fields"),
+                        *[fields.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in values.items()])
+
+    found = entry("ready", status=F.lit("success"), data_ready=F.lit(True))
+    loaded = {"process_status": F.lit("success"), "data_check": F.lit(False), "start_date": F.col("first_time"),
+              "end_date": F.col("last_time"), "processed_at": now}
+    finalized = F.when(F.col("last_refresh").isNull(), entry("finalized", **loaded, last_refresh=now)).otherwise(entry("finalized", **loaded))
+    empty = entry("finalize_failed", process_status=F.lit("failed"), processed_at=now)
+    entries = (F.when(F.col("verdict") == "pending", F.array(entry(
+                   "still_waiting", status=F.lit("pending"), data_ready=F.lit(False), data_check=F.lit(True))))
+               .when(F.col("verdict") == "failed", F.array(entry("timed_out", status=F.lit("failed"), data_ready=F.lit(False))))
+               .when(F.col("loaded"), F.array(found, finalized)).otherwise(F.array(found, empty)))
+    return (verdicts.join(known, "stream_id").join(spans, "stream_id", "left")
+            .select("stream_id", F.greatest(now, "last_written").alias("written_at"), F.explode(entries).alias("entry"))
+            .select("stream_id", "written_at", "entry.*", *[F.lit(None).cast(kind).alias(name) for name, kind in (
+                        ("data_response", "string"), ("cloud_location", "string"), ("requested_at", "timestamp"))],
+                    (F.monotonically_increasing_id() + last_event + 1).alias("event_id")))

@@ -7,18 +7,18 @@ array higher-order functions inside the JVM, after a single join on the file key
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FILE_KEY = ["stream_id", "file_name"]
 
 
-def file_shapes(rows: DataFrame) -> DataFrame:
+def file_shapes(rows: DataFrame, *apart: Column) -> DataFrame:
     """Row counts per file and distinct combination of variable names and array lengths.
 
     One map-side-combined aggregate over the rows; the output is about one
     row per file, and both :func:`file_keysets` and :func:`vector_lengths`
-    can be derived from it.
+    can be derived from it. Rows that differ in the columns ``apart`` are counted apart.
     """
     lens = F.array_sort(F.transform(F.map_entries("vectors"), lambda e: F.struct(e["key"].alias("variable"),
                                                                                 F.size(e["value"]).alias("len"))))
@@ -26,10 +26,18 @@ def file_shapes(rows: DataFrame) -> DataFrame:
                          F.array_sort(F.map_keys("scalars")).alias("scalar_keys"),
                          F.array_sort(F.map_keys("vectors")).alias("vector_keys"),
                          F.array_sort(F.map_keys("flags")).alias("flag_keys"),
-                         lens.alias("vector_lens"))
+                         lens.alias("vector_lens"), *apart)
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def stored_shapes(observations: DataFrame, files: DataFrame) -> DataFrame:
+    """Shapes of the accepted ``files`` over the rows that a load stores: first landing, no repeated boundary row."""
+    shapes = file_shapes(observations, F.col("ingested_at"), (F.col("row_idx") == 0).alias("is_first"))
+    return (shapes.join(files.select(*FILE_KEY, "landed_at", "drop_first"), FILE_KEY)
+            .where((F.col("ingested_at") == F.col("landed_at")) & ~(F.col("drop_first") & F.col("is_first")))
+            .groupBy(*FILE_KEY, "scalar_keys", "vector_keys", "flag_keys", "vector_lens").agg(F.sum("n").alias("n")))
+
+
 def keysets_of(shapes: DataFrame) -> DataFrame:
     return shapes.groupBy(*FILE_KEY, "scalar_keys", "vector_keys", "flag_keys").agg(F.sum("n").alias("n"))
 

@@ -18,6 +18,7 @@ from tidemark.operators import variables as V
 from tidemark.operators.archive import ARCHIVE_COLUMNS, ArchiveBuild, archive_table, build_archive
 from tidemark.operators.archive_store import SCHEMAS, columns_of, commit, new_load, stored
 from tidemark.operators.coverage import coverage_from_files
+from tidemark.operators.reconciliation import carried_variables, reconcile_files, stored_values, updated_axes
 from tidemark.operators.selection import (
     month_bounds_filter, select_dimension_range as dimension_range, select_time_range as time_range,
     select_variables as pick_variables,
@@ -26,7 +27,7 @@ from tidemark.operators.storage import (
     compact_stream_table, describe_stored_streams, read_stream_table, rows_per_piece, stored_schema, widest_row,
     write_stream_table as write_rows,
 )
-from tidemark.session import fresh_location
+from tidemark.session import cut_lineage, fresh_location
 from tidemark.sources.deployments import flatten_deployments
 from tidemark.sources.tables import read_table
 
@@ -68,11 +69,12 @@ def variables_table(granule_attrs: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def publish_archive(spark: SparkSession, build: ArchiveBuild, granule_attrs: DataFrame, location: str,
-                    replaced: DataFrame | None = None, source: str = "") -> None:
-    """Add a load to the archive at ``location``: rows, per-file tables, rejects, coverage and variables.
+                    replaced: DataFrame | None = None, source: str = "", events: DataFrame | None = None) -> None:
+    """Add a load to the archive at ``location``: rows, per-file tables, rejects, coverage, variables and axes.
 
     Nothing of it can be seen before the last step, its commit. ``replaced`` lists streams whose
     stored part the load takes the place of; ``source`` names where the load came from.
+    ``events`` are status writes that tell of the load; they are published with it or not at all.
     """
     load = new_load(spark, location)
 
@@ -84,14 +86,18 @@ def publish_archive(spark: SparkSession, build: ArchiveBuild, granule_attrs: Dat
     write("shapes", build.shapes)
     store_rows(build, f"{location}/rows/load={load}")
     touched = new_files.select("stream_id").union(rejected.select("stream_id")).distinct().withColumn("replaced", F.lit(False))
-    before = stored(spark, location, "files")
+    before, axes = stored(spark, location, "files"), stored(spark, location, "axes", latest=True)
     if replaced is not None:
-        before = before.join(replaced, "stream_id", "left_anti")
+        before, axes = before.join(replaced, "stream_id", "left_anti"), axes.join(replaced, "stream_id", "left_anti")
         touched = touched.join(replaced, "stream_id", "left_anti").unionByName(
             replaced.select("stream_id").distinct().withColumn("replaced", F.lit(True)))
     files = before.join(touched, "stream_id", "left_semi").unionByName(new_files)
     write("coverage", coverage_from_files(files))
     write("variables", variables_table(granule_attrs, files))
+    write("axes", updated_axes(axes.join(touched, "stream_id", "left_semi"),
+                               carried_variables(build.shapes, build.files, granule_attrs)))
+    if events is not None:
+        write("status", events)
     commit(spark, location, load, touched, source)
 
 
@@ -124,15 +130,41 @@ def append_new_granules(spark: SparkSession, root: str, cutoff: dt.datetime = AP
     return stored(spark, location, "rows").select(*ARCHIVE_COLUMNS)
 
 
+def appended_build(spark: SparkSession, observations: DataFrame, granule_attrs: DataFrame, location: str,
+                   order_cols: list[str] | None = None) -> ArchiveBuild:
+    """The load of every landed file that the archive at ``location`` has not judged yet; nothing is written."""
+    return build_archive(observations, granule_attrs, prior_files=stored(spark, location, "files"), order_cols=order_cols,
+                         skip_files=stored(spark, location, "rejected"), prior_shapes=stored(spark, location, "shapes"))
+
+
 def append_files(spark: SparkSession, observations: DataFrame, granule_attrs: DataFrame, location: str,
                  order_cols: list[str] | None = None) -> ArchiveBuild:
     """Append every landed file not yet judged by the archive at ``location``; safe to replay or resume."""
-    build = build_archive(observations, granule_attrs, prior_files=stored(spark, location, "files"), order_cols=order_cols,
-                          skip_files=stored(spark, location, "rejected"), prior_shapes=stored(spark, location, "shapes"))
+    build = appended_build(spark, observations, granule_attrs, location, order_cols)
     publish_archive(spark, build, granule_attrs, location)
     return build
 
 
+def reconcile_appended_variables(spark: SparkSession, root: str, cutoff: dt.datetime = APPEND_CUTOFF) -> DataFrame:
+    """Append the files landed after ``cutoff`` and report, per appended file and variable, how it was
+    fitted to what the archive had stored of its stream, and how many values were stored of it."""
+    obs, attrs = _inputs(spark, root)
+    location = fresh_location(spark, "archive")
+    publish_archive(spark, build_archive(obs.where(F.col("ingested_at") <= F.lit(cutoff)), attrs), attrs, location)
+    return append_reconciled(spark, obs, attrs, location)
+
+
+def append_reconciled(spark: SparkSession, observations: DataFrame, granule_attrs: DataFrame, location: str) -> DataFrame:
+    """Append new files as :func:`append_files` does and return the report on their variables."""
+    axes = cut_lineage(stored(spark, location, "axes", latest=True))
+    build = append_files(spark, observations, granule_attrs, location)
+    kept = build.files.where(F.col("n_rows") > F.col("drop_first").cast("int"))
+    report = reconcile_files(axes, carried_variables(build.shapes, build.files, granule_attrs), kept)
+    rows = stored(spark, location, "rows").join(kept.select(*G.FILE_KEY), G.FILE_KEY, "left_semi")
+    return (report.join(stored_values(rows), [*G.FILE_KEY, "variable"], "left")
+            .withColumn("stored_values", F.coalesce("stored_values", F.lit(0)).cast("long")))
+
+
 def refreshed_streams(harvest_config: DataFrame) -> DataFrame:
     """Stream keys whose harvest configuration asks for a refresh."""
     return (harvest_config.where(F.col("harvest_options.refresh"))
