@@ -11,8 +11,9 @@ from tidemark.functions.identity import group_code, identity_columns, key_part
 from tidemark.operators import attributes as AT
 from tidemark.operators import catalog as C
 from tidemark.operators.granules import file_landings
+from tidemark.operators.publication import publish_outputs
 from tidemark.operators.storage import export_json, write_metadata_table
-from tidemark.session import fresh_location
+from tidemark.session import cut_lineage, fresh_location
 from tidemark.sources import inventory as INV
 from tidemark.sources.tables import read_table
 
@@ -218,3 +219,23 @@ def discover_stream_tables(spark: SparkSession, root: str, marker: str = ".zmeta
     found = complete.where(F.size(F.split("stream_id", "-")) == 6).select(
         "stream_id", F.substring_index("stream_id", "-", 4).alias("reference_designator"))
     return found.join(inst, "reference_designator", "left_semi").select("stream_id", "reference_designator")
+
+
+def metadata_outputs(spark: SparkSession, root: str) -> dict[str, tuple[str, DataFrame]]:
+    """Every output of a metadata build with its format: inventories, parameters, ranges, assets and catalogs."""
+    assets = read_table(spark, root, "asset_rows")
+    streams, params, routes = cut_lineage(inventory(spark, root)), cut_lineage(parameters(spark, root)), INV.route_inventory(assets)
+    outputs = {"streams": ("parquet", streams), "parameters": ("parquet", params), "global_ranges": ("parquet", INV.load_global_ranges(assets))}
+    for route in ("iris", "rawdata", "m2m"):
+        outputs[f"inventory_{route}"] = ("parquet", routes.where(F.col("route") == route))
+    sheets = INV.asset_sheets(assets)
+    for row in sheets.select("table_name").distinct().orderBy("table_name").collect():  # at most one per allowed tab
+        outputs[f"assets_{row.table_name}"] = ("parquet", sheets.where(F.col("table_name") == row.table_name))
+    outputs["stream_catalog"] = ("json", C.stream_catalog(streams, params, assets))
+    outputs["instrument_catalog"] = ("json", C.instrument_catalog(streams, assets))
+    return outputs
+
+
+def publish_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Build and publish all metadata in one step; returns the record count of every output."""
+    return publish_outputs(spark, fresh_location(spark, "metadata"), metadata_outputs(spark, root))

@@ -98,6 +98,12 @@ def load_asset_tables(asset_rows: DataFrame) -> DataFrame:
     return cells.select("table_name", "row_pos", "column_name", value.alias("value"), flag.alias("flag"))
 
 
+def asset_sheets(asset_rows: DataFrame) -> DataFrame:
+    """Rows of the allowed tabs with all their cells, one per sheet row."""
+    return (asset_rows.where(F.lower("tab").isin(*ASSET_TABS)).dropDuplicates(["row_pos"])
+            .select(F.lower("tab").alias("table_name"), "row_pos", "cells"))
+
+
 def write_asset_tables(asset_rows: DataFrame, path: str) -> None:
     """One stored table per allowed tab (a partition per lower-case tab name)."""
     load_asset_tables(asset_rows).write.mode("overwrite").partitionBy("table_name").parquet(path)
