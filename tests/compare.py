@@ -60,10 +60,15 @@ def duck_rows(con, sql: str, columns: list[str]) -> list:
     return sorted((tuple(norm(r[i]) for i in idx) for r in rel.fetchall()), key=repr)
 
 
+def alike(a, b) -> bool:
+    """Equal, or numbers that rounding put on either side of a ninth digit."""
+    return a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=2e-8))
+
+
 def assert_same(df, con, sql: str) -> None:
     cols = df.columns
     left = spark_rows(df)
     right = duck_rows(con, sql, cols)
     assert len(left) == len(right), f"row counts differ: spark {len(left)} vs sql {len(right)}"
-    diffs = [(a, b) for a, b in zip(left, right) if a != b]
+    diffs = [(a, b) for a, b in zip(left, right) if not all(map(alike, a, b))]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"
