@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import time
 
 import numpy as np
 
@@ -105,3 +106,23 @@ def test_text_after_elements_that_are_left_open():
         assert main_text(f"<body><article>{drawing}<h1>A</h1><p>one two three</p></article>", model) == "A\n\none two three"
     formula = "<math><semantics><mrow><mi>x</mi><mspace/><mo>=</mo><mn>2</mn></mrow><annotation>x=2</annotation></semantics></math>"
     assert main_text(f"<body><article><h1>A</h1><p>so {formula} holds</p></article>", model) == "A\n\nso x=2 holds"
+
+
+def test_quotes_and_pages_without_an_article_element():
+    model = standard_model()
+    page = "<body><article><h1>T</h1>{}</article></body>"
+    for markup, text in (("<p title='it's'>one two</p><p>It's five</p>", "one two\n\nIt's five"),
+                         ('<p>one</p><img alt="5" wide" src=x><p>two</p>', "one\n\ntwo"), ('<p a="x>y">one</p>', "one"),
+                         ('<p a="x>one</p><p>two</p>', "one\n\ntwo"), ("<p>1 < 2 <3</p>", "1 < 2 <3")):
+        assert main_text(page.format(markup), model) == f"T\n\n{text}"
+    assert main_text("<html><body><p>one two</p><p>three four</p></body></html>", model) == "one two\n\nthree four"
+    assert main_text("<nav><a href=/>Home</a></nav><h1>A</h1><p>one two three</p><footer><p>Imprint</p></footer>", model) == "A\n\none two three"
+    long = "<nav><ul><li><a href=/>Home</a></ul></nav><div class=ad>Buy</div><article>" + "<p>word" * 3000 + "</article>"
+    assert main_text(long, model).count("word") == 3000
+
+
+def test_broken_pages_take_linear_time():
+    for page in ('<p a="' * 170_000, "<div>" * 8000 + "</b></em>" * 110_000, "<!" * 500_000, "<p " * 300_000, "<p a='x>" * 100_000):
+        start = time.process_time()
+        parse_page(page)
+        assert time.process_time() - start < 5

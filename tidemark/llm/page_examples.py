@@ -53,6 +53,8 @@ def _article(rng: random.Random) -> str:
             .format(_words(rng, 1, rng.choice((3, 12, 40, 90, 250)))))
     if rng.random() < 0.35:
         parts.insert(rng.randint(1, len(parts)), _around(rng, rng.choice(("div", "aside", "section", "nav", "form", "footer"))))
+    if rng.random() < 0.15:  # no element of its own: the parts stand in the body beside what is around them
+        return "".join(part if "data-label" in part else part.replace(">", ' data-label="main">', 1) for part in parts)
     tag = rng.choice(("article", "article", "main", "div", "section", "td"))
     name = f' class="{rng.choice(MAIN)}"' if tag in ("div", "td", "section") or rng.random() < 0.3 else ""
     made = f'<{tag}{name} data-label="main">{"".join(parts)}</{tag}>'

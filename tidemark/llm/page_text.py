@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -21,7 +22,13 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.page_examples import example_pages
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+OTHER = r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
+NAME = r"<(/?)([a-zA-Z][^\s/>]*+)"
+#: A quote only opens a value after an equals sign; anywhere else it is an ordinary character.
+MARKUP = re.compile(rf"{OTHER}|{NAME}((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>", re.S)
+#: For the rest of a page in which a quoted value never ends.
+LOOSE_MARKUP = re.compile(rf"{OTHER}|{NAME}([^>]*+)(?:>|\Z)", re.S)
+TAG_START = re.compile(r"</?[a-zA-Z]")
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 LABEL = re.compile(r"data-label=\"(\w+)\"")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -45,6 +52,7 @@ ENDS_PARAGRAPH = set("address article aside blockquote details div dl fieldset f
 #: An opening tag of the first ends an open one of the second, up to the given container.
 SIBLINGS = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
             "tr": (("tr",), ("table",)), "td": (("td", "th"), ("tr", "table")), "th": (("td", "th"), ("tr", "table"))}
+PAGE = ("#page", "html", "body")
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th tr tbody table ul ol dl figcaption".split())
 
 
@@ -59,6 +67,24 @@ class Element:
     linked: int = 0
 
 
+class Markup:
+    """Finds a page's tags and comments one after the other, in time linear in its length."""
+
+    def __init__(self, page: str):
+        self.page = page
+        self.pattern = MARKUP
+
+    def following(self, at: int) -> re.Match | None:
+        while (at := self.page.find("<", at)) >= 0:
+            if match := self.pattern.match(self.page, at):
+                return match
+            if self.pattern is MARKUP and TAG_START.match(self.page, at):
+                self.pattern = LOOSE_MARKUP
+            else:
+                at += 1
+        return None
+
+
 def parse_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     """Block elements, parents first, and the text blocks with their element, in page order.
 
@@ -66,6 +92,8 @@ def parse_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     """
     elements, blocks = [Element("#page", -1)], []
     stack: list[tuple[str, int]] = [("#page", 0)]  # open tags and the block element each is in
+    opened: Counter[str] = Counter()               # how many of each tag are on the stack
+    markup = Markup(page)
     pieces: list[str] = []
     unseen = at = links = 0
 
@@ -80,11 +108,14 @@ def parse_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
         if any(tag not in INLINE for tag, _ in stack[depth:]):
             close_block()
         for tag, _ in stack[depth:]:
+            opened[tag] -= 1
             unseen -= tag in UNSEEN
             links -= tag == "a"
         del stack[depth:]
 
     def pop_open(tags: tuple[str, ...], limits: tuple[str, ...]) -> None:
+        if not any(opened[tag] for tag in tags):
+            return None
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth][0] in tags:
                 return pop_to(depth)
@@ -100,7 +131,7 @@ def parse_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             element.text += size
             element.linked += size if links else 0
 
-    while match := TOKEN.search(page, at):
+    while match := markup.following(at):
         if stack[-1][0] == "head" and page[at:match.start()].strip():
             pop_to(len(stack) - 1)
         text_until(match.start())
@@ -109,6 +140,8 @@ def parse_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
         if not tag:
             continue
         if match[1]:
+            if not opened[tag]:
+                continue
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth][0] == tag:
                     pop_to(depth)
@@ -130,7 +163,7 @@ def parse_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             elif tag == "br" and not unseen:
                 pieces.append(" ")
             continue
-        if match[3].endswith("/") and (tag in FOREIGN or any(name in FOREIGN for name, _ in stack)):
+        if match[3].endswith("/") and (tag in FOREIGN or any(opened[name] for name in FOREIGN)):
             continue
         if tag in INLINE:
             stack.append((tag, stack[-1][1]))
@@ -140,6 +173,7 @@ def parse_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             label = LABEL.search(match[3])
             elements.append(Element(tag, stack[-1][1], re.findall(r"[a-z]+", names.lower()), label[1] if label else ""))
             stack.append((tag, len(elements) - 1))
+        opened[tag] += 1
         unseen += tag in UNSEEN
         links += tag == "a"
         if tag in RAW:
@@ -163,7 +197,15 @@ def _features(elements: list[Element]) -> list[list[str]]:
     for e, size, links in zip(elements, text, linked):
         # Paragraphs are alike in and around an article; what decides is where they stand.
         kind = ["paragraph"] if e.tag in PARAGRAPHS else ["part", f"tag {e.tag}"]
-        found.append([*kind[1:], f"{kind[0]} links {4 * links // max(1, size)}", *(f"name {name}" for name in e.names)])
+        if e.tag in PARAGRAPHS and elements[e.parent].tag in PAGE:
+            kind = ["bare paragraph"]  # nothing above tells what it belongs to
+        share = 4 * links // max(1, size)
+        # Plain paragraphs say nothing, or many of them would outvote the element that they stand in.
+        if kind != ["paragraph"] or share:
+            kind = [*kind[1:], f"{kind[0]} links {share}"]
+        else:
+            kind = []
+        found.append([*kind, *(f"name {name}" for name in e.names)])
     return found
 
 
@@ -236,7 +278,7 @@ def train(pages: list[str], rounds: int = 12) -> PageModel:
 @lru_cache(maxsize=1)
 def standard_model() -> PageModel:
     """The model trained on the package's own labelled pages."""
-    return train(example_pages())
+    return train(example_pages(600))
 
 
 def main_text(page: str | None, model: PageModel) -> str:
