@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import random
+from fractions import Fraction
 
 from tests.llm.texts import documents, odd_rows, prose
 from tidemark.llm.components import component_roots
-from tidemark.llm.near_duplicates import keep_one_of_each, near_duplicates
+from tidemark.llm.near_duplicates import ShingleOrder, keep_one_of_each, near_duplicates, shingle_counts
+from tidemark.llm.shingles import Shingler
 
 
 def shingles(text, width):
@@ -55,6 +57,16 @@ def test_partners_in_a_large_family_just_below_the_threshold(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(documents(spark, rows)).collect()} == groups
 
 
+def test_shared_passages_come_last_in_the_order_of_shingles(spark):
+    passage = prose(1, 60)
+    rows = [(i, f"{prose(1000 + i, 150)} {passage if i % 3 == 0 else ''}", "s0") for i in range(300)] + odd_rows()
+    counts = shingle_counts(documents(spark, rows).select("text"), 5)
+    shared = Shingler(5).distinct(passage.encode())
+    assert (counts[shared % len(counts)] >= 100).all()
+    start = ShingleOrder(counts, Fraction("0.8")).start(Shingler(5).distinct(rows[0][1].encode()))
+    assert not set(start.tolist()) & set(shared.tolist())
+
+
 def test_filter_keeps_one_row_of_each_group_and_all_columns(spark):
     rows = odd_rows()
     table = documents(spark, rows)

@@ -10,7 +10,7 @@ work stays linear. Orders are range-partitioned with the id as the last sort key
 even a region holding a third of all rows is spread over tasks.
 
 The forest can miss a link, so its groups are then completed. All shingles have one
-order, rare before common. Two sets that are alike enough share a shingle near the
+order, rare before common, as counted over the whole corpus. Two sets that are alike enough share a shingle near the
 start of both, and its places bound how much they can share at all. Every pair from
 different groups that passes this bound is compared; pairs within a group would add nothing.
 """
@@ -22,6 +22,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +38,8 @@ BEST = 8
 HASHES = 128
 MARKS = 1 << 23     # bits of the filter for documents in pairs
 SLACK = 0.1         # a candidate's estimate may fall this far below the threshold
-SAMPLE = 5_000      # texts, about, that tell common shingles from rare ones
+COUNTERS = 1 << 22  # tell common shingles from rare ones
+BLOCK = 1 << 14     # counters that travel together
 PART = 2_000        # documents with one shingle that a task compares others with
 SHORT = 5           # bytes of a shingle's hash that are kept to find pairs; equal ones only add comparisons
 
@@ -53,42 +55,66 @@ def minhash(shingles: np.ndarray) -> np.ndarray:
     return lowest.astype(np.uint16)
 
 
-def _common_shingles(source: DataFrame, width: int) -> np.ndarray:
-    """Shingles that several texts of a sample share, the most frequent last.
-
-    They only set the order of shingles: any order gives the same links, a good one fewer comparisons.
-    """
+def _counted(width: int):
+    """How many shingles of the task's texts fall on each counter, in compressed blocks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(width)
+        counts = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             for text in batch.column(0):
-                yield pa.record_batch([pa.array(shingler.distinct(text.as_buffer().to_pybytes()).view(np.int64))], ["shingle"])
+                if text.is_valid:
+                    # A set has no shingle twice, and two of them on one counter need only count once.
+                    counts[shingler.distinct(text.as_buffer().to_pybytes()) % COUNTERS] += 1
+        blocks = [(i, block) for i, block in enumerate(counts.reshape(-1, BLOCK)) if block.any()]
+        yield pa.record_batch([pa.array([i for i, _ in blocks], pa.int32()),
+                               pa.array([zstandard.compress(block.tobytes(), 1) for _, block in blocks], pa.binary())],
+                              ["block", "counts"])
+    return run
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of the blocks that reach this task, read one by one."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+            now = np.frombuffer(zstandard.decompress(counts.as_py()), np.uint32)
+            sums[block] = sums.get(block, 0) + now.astype(np.int64)
+    most = np.iinfo(np.uint32).max
+    yield pa.record_batch([pa.array(list(sums), pa.int32()),
+                           pa.array([np.minimum(s, most).astype(np.uint32).tobytes() for s in sums.values()], pa.binary())],
+                          ["block", "counts"])
 
-    every = max(1, source.count() // SAMPLE)
-    sample = source.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).select("text").where("text is not null").distinct()
-    rows = (sample.mapInArrow(run, "shingle long").groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 2")
-            .orderBy(F.desc("n"), "shingle").limit(1_000_000).toArrow())
-    return rows.column("shingle").to_numpy()[::-1].astype(np.int64).view(np.uint64)
+
+def shingle_counts(source: DataFrame, width: int) -> np.ndarray:
+    """In how many texts of the whole corpus a shingle occurs, about: one counter serves many shingles.
+
+    The counters take 16 MB at any size of the corpus. Rare shingles share them evenly, so a
+    common one stands out once it is in more texts than the counters vary by, which grows with
+    the square root of the corpus only.
+    """
+    counts = np.zeros((COUNTERS // BLOCK, BLOCK), np.uint32)
+    sums = (source.select("text").mapInArrow(_counted(width), "block int, counts binary")
+            .repartition("block").mapInArrow(_added, "block int, counts binary"))
+    for block, data in sums.collect():
+        counts[block] = np.frombuffer(data, np.uint32)
+    return counts.ravel()
 
 
 class ShingleOrder:
-    """One order of all shingles: rare ones by their hash, then the common ones as given."""
+    """One order of all shingles: by the texts on their counter, fewest first, then by hash.
+
+    Any order gives the same links, a good one fewer comparisons.
+    """
 
-    def __init__(self, common: np.ndarray, threshold: Fraction):
-        self.rank = np.argsort(common)
-        self.common = common[self.rank]
+    def __init__(self, counts: np.ndarray, threshold: Fraction):
+        self.counts = counts
         self.threshold = threshold
 
     def start(self, shingles: np.ndarray) -> np.ndarray:
         """The first shingles of an ascending set: any set alike enough has one of them."""
         shared = -(-len(shingles) * self.threshold.numerator // self.threshold.denominator)
-        size = len(shingles) - shared + 1
-        if not len(self.common):
-            return shingles[:size]
-        place = np.minimum(np.searchsorted(self.common, shingles), len(self.common) - 1)
-        known = self.common[place] == shingles
-        rare = shingles[~known][:size]
-        return np.concatenate((rare, shingles[known][np.argsort(self.rank[place[known]])][:size - len(rare)]))
+        order = np.argsort(self.counts[shingles % COUNTERS], kind="stable")
+        return shingles[order[:len(shingles) - shared + 1]]
 
 
 def shortened(shingles: np.ndarray) -> bytes:
@@ -102,10 +128,10 @@ def widened(data: pa.BinaryScalar) -> np.ndarray:
     return wide.view(np.int64).ravel()
 
 
-def _sketches(width: int, common, threshold: Fraction):
+def _sketches(width: int, counts, threshold: Fraction):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(width)
-        order = ShingleOrder(common.value, threshold)
+        order = ShingleOrder(counts.value, threshold)
         for batch in batches:
             sizes, keys, signatures, starts = [], [], [], []
             for text in batch.column(1):
@@ -304,8 +330,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     """
     source = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     limit = Fraction(threshold)
-    common = documents.sparkSession.sparkContext.broadcast(_common_shingles(source, shingle_words))
-    sketches = stored(source.mapInArrow(_sketches(shingle_words, common, limit),
+    counts = documents.sparkSession.sparkContext.broadcast(shingle_counts(source, shingle_words))
+    sketches = stored(source.mapInArrow(_sketches(shingle_words, counts, limit),
                                         "id long, size long, class binary, signature binary, start binary"), "sketches")
     classes = stored(sketches.where("id is not null and class is not null").groupBy("class")
                      .agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("signature").alias("signature"),
