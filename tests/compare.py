@@ -61,8 +61,8 @@ def duck_rows(con, sql: str, columns: list[str]) -> list:
 
 
 def alike(a, b) -> bool:
-    """Equal, or numbers that rounding put on either side of a ninth digit."""
-    return a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=2e-8))
+    """Equal, or numbers apart by rounding: in the ninth digit, or where two equal means should differ by zero."""
+    return a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=2e-8, abs_tol=1e-10))
 
 
 def assert_same(df, con, sql: str) -> None:

@@ -14,8 +14,12 @@ def known_variables(rows: DataFrame, names: list[str]) -> list[str]:
     Resolved with one distributed aggregate over the key sets (not the rows'
     values); only the short list of matching names reaches the driver.
     """
-    keysets = rows.select(F.array_sort(F.map_keys("scalars")).alias("k")).distinct()
-    present = (keysets.select(F.explode("k").alias("v"))
+    return names_in(rows.select(F.array_sort(F.map_keys("scalars"))).distinct(), names)
+
+
+def names_in(keysets: DataFrame, names: list[str]) -> list[str]:
+    """The requested names that occur in a table's single column of name lists, in request order."""
+    present = (keysets.select(F.explode(keysets.columns[0]).alias("v"))
                .where(F.col("v").isin(*names)).distinct().collect())
     found = {r["v"] for r in present}
     out = []
@@ -25,13 +29,15 @@ def known_variables(rows: DataFrame, names: list[str]) -> list[str]:
     return out
 
 
-def select_variables(rows: DataFrame, names: list[str]) -> DataFrame:
+def select_variables(rows: DataFrame, names: list[str], known: list[str] | None = None) -> DataFrame:
     """Key columns plus one column per known variable, in the requested order.
 
     Names match exactly; unknown names are ignored. Values are the stored
-    (cleaned) scalars: missing, NaN and fill values are null.
+    (cleaned) scalars: missing, NaN and fill values are null. ``known`` gives the known names
+    where the caller has them without a pass over the rows.
     """
-    cols = [F.try_element_at(F.col("scalars"), F.lit(n)).alias(n) for n in known_variables(rows, names)]
+    known = known_variables(rows, names) if known is None else known
+    cols = [F.try_element_at(F.col("scalars"), F.lit(n)).alias(n) for n in known]
     return rows.select(*KEY_COLUMNS, *cols)
 
 

@@ -20,7 +20,7 @@ from tidemark.operators.archive_store import SCHEMAS, columns_of, commit, new_lo
 from tidemark.operators.coverage import coverage_from_files
 from tidemark.operators.reconciliation import carried_variables, reconcile_files, stored_values, updated_axes
 from tidemark.operators.selection import (
-    month_bounds_filter, select_dimension_range as dimension_range, select_time_range as time_range,
+    month_bounds_filter, names_in, select_dimension_range as dimension_range, select_time_range as time_range,
     select_variables as pick_variables,
 )
 from tidemark.operators.storage import (
@@ -212,11 +212,14 @@ def schema_record(build: ArchiveBuild) -> DataFrame:
 
 
 def read_stream_slice(spark: SparkSession, root: str) -> DataFrame:
-    """Chosen variables of one stream between two inclusive times."""
-    stream, names, (lo, hi) = SLICE_STREAM, SLICE_VARIABLES, SLICE_RANGE
-    rows = load_archive(spark, root).rows.where(F.col("stream_id") == stream)
-    picked = pick_variables(rows, names)
-    return time_range(picked, lo, hi)
+    """Chosen variables of one stream between two inclusive times.
+
+    Only that stream is loaded and stored; the slice is then read from its partitions.
+    """
+    obs, attrs = (table.where(F.col("stream_id") == SLICE_STREAM) for table in _inputs(spark, root))
+    location = fresh_location(spark, "archive")
+    publish_archive(spark, build_archive(obs, attrs), attrs, location)
+    return read_stored_slice(spark, location, SLICE_STREAM, SLICE_VARIABLES, *SLICE_RANGE)
 
 
 def scan_stream_table(spark: SparkSession, root: str) -> DataFrame:
@@ -231,11 +234,12 @@ def scan_stream_table(spark: SparkSession, root: str) -> DataFrame:
 
 def read_stored_slice(spark: SparkSession, location: str, stream_id: str, names: list[str], lo: str, hi: str
                       ) -> DataFrame:
-    """The same slice read from a stored table: the stream and month partitions
-    prune the scan before any row is read."""
+    """Chosen variables of a stored stream between two inclusive times: the stream and month partitions
+    prune the scan before any row is read. Which names the stream has is known from its files' key lists."""
+    shapes = stored(spark, location, "shapes").where(F.col("stream_id") == stream_id)
     rows = stored(spark, location, "rows").where(
         (F.col("stream_id") == stream_id) & month_bounds_filter(lo, hi))
-    return time_range(pick_variables(rows, names), lo, hi)
+    return time_range(pick_variables(rows, names, names_in(shapes.select("scalar_keys"), names)), lo, hi)
 
 
 def ingest_granules(spark: SparkSession, root: str) -> DataFrame:

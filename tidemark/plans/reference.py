@@ -3,8 +3,9 @@
 Each ``<job>.sql`` file is DuckDB SQL over views named after the raw tables.
 A placeholder inside a file stands for the whole statement of another job:
 ``__ARCHIVE__`` for the stored-archive rows of the full load,
-``__STREAM_STATS__`` for the per-stream statistics and ``__MISALIGNED__`` for the
-variables that files carry in another shape than the stored one.
+``__STREAM_STATS__`` for the per-stream statistics, ``__MISALIGNED__`` for the
+variables that files carry in another shape than the stored one and ``__DAILY__`` for the
+daily summaries.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from importlib import resources
 
 # Placeholder -> job whose statement it stands for, in substitution order.
 PLACEHOLDERS = {"__ARCHIVE__": "harvest_stream_archive", "__STREAM_STATS__": "stream_stats",
-                "__MISALIGNED__": "conform_misaligned_variables"}
+                "__MISALIGNED__": "conform_misaligned_variables", "__DAILY__": "summarize_daily_values"}
 
 
 def _body(text: str) -> str:

@@ -1,4 +1,4 @@
-"""Second half of a harvest: from open data requests to loaded streams and their status."""
+"""Data requests of a harvest: their outcomes, and from open requests to loaded streams and their status."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import status as S
-from tidemark.operators.archive_store import logged, stored
+from tidemark.operators.archive_store import SCHEMAS, commit, logged, new_load, stored
+from tidemark.operators.attempts import harvest_attempts, request_outcomes
 from tidemark.operators.coverage import coverage_from_files
 from tidemark.operators.manifest import listings
 from tidemark.plans.harvesting import AS_OF
@@ -54,3 +55,30 @@ def process_ready_requests(spark: SparkSession, root: str, as_of: dt.datetime =
     """Settle the open data requests of the status log: load what is ready and record each outcome."""
     tables = [read_table(spark, root, name) for name in ("status_events", "catalog_documents", "observations", "granule_attrs")]
     return process_requests(spark, *tables, fresh_location(spark, "archive"), as_of)
+
+
+def log_request_outcomes(spark: SparkSession, request_log: DataFrame, location: str) -> DataFrame:
+    """Add the outcome of every decided estimate to the status log of the archive at ``location``; returns them all.
+
+    A write's event id is -1 minus the estimate's ``log_id``: below zero and so never that of
+    another write, and the same in every run, which therefore adds only outcomes not yet logged.
+    """
+    outcomes = cut_lineage(request_outcomes(request_log))
+    writes = (outcomes.withColumn("event_id", -1 - F.col("log_id")).drop("log_id")
+              .join(logged(spark, location, "status").select("event_id"), "event_id", "left_anti"))
+    if not writes.isEmpty():
+        load = new_load(spark, location)
+        (spark.createDataFrame([], SCHEMAS["status"]).unionByName(writes, allowMissingColumns=True)
+         .write.parquet(f"{location}/status/load={load}"))
+        commit(spark, location, load, spark.createDataFrame([], "stream_id string, replaced boolean"))
+    return outcomes
+
+
+def record_request_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Log what became of every estimate and its data request."""
+    return log_request_outcomes(spark, read_table(spark, root, "request_log"), fresh_location(spark, "archive"))
+
+
+def trace_harvest_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """Every attempt to harvest a stream, with its waiting and loading time and how it ended."""
+    return harvest_attempts(read_table(spark, root, "status_events"))
