@@ -295,9 +295,11 @@ def _pairs_between_groups(classes: DataFrame, roots: DataFrame, threshold: Fract
     pairs = stored(entries.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).join(few, ["shingle", "part"])
                    .where("root != few_root and size <= few_most and few_size <= most and (root = largest or id < few_id)")
                    .select(F.least("id", "few_id").alias("a"), F.greatest("id", "few_id").alias("b")).distinct(), "met")
+    met = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    starts = stored(classes.select("id", "size", "start").join(met, "id", "left_semi"), "starts")
     for end in ("a", "b"):
-        pairs = pairs.join(classes.select(F.col("id").alias(end), F.col("size").alias(f"size_{end}"),
-                                          F.col("start").alias(f"start_{end}")), end)
+        pairs = pairs.join(starts.select(F.col("id").alias(end), F.col("size").alias(f"size_{end}"),
+                                         F.col("start").alias(f"start_{end}")), end)
     return (pairs.select("a", "b", "size_a", "size_b", "start_a", "start_b")
             .mapInArrow(_possible(threshold), "a long, b long").distinct())
 
