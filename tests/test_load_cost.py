@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import attrs_for, files_of_times
+from tests.builders import STREAM, attrs_for, files_of_times
+from tidemark.operators import storage
 from tidemark.operators.archive import build_archive
 from tidemark.operators.granules import file_summary
 from tidemark.operators.stats import stream_stats
@@ -17,6 +20,20 @@ def plan_of(table, capsys) -> str:
     return capsys.readouterr().out
 
 
+def test_each_stream_and_month_is_stored_in_one_file(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(storage, "VALUES_PER_PART", 100)
+    rows = spark.range(0, 40_000, 1, 4).select(
+        F.lit(STREAM).alias("stream_id"), F.timestamp_seconds(F.col("id") % 40 * 31 * 86400).alias("time"), F.lit(1).alias("file_seq"),
+        F.col("id").cast("int").alias("row_idx"), F.sha2(F.col("id").cast("string"), 256).alias("value"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "150k")
+    try:
+        storage.write_stream_table(rows, f"{tmp_path}/rows", 10_000, values=200_000)
+    finally:
+        spark.conf.unset(size)
+    assert len(glob.glob(f"{tmp_path}/rows/*/*/*.parquet")) == len(glob.glob(f"{tmp_path}/rows/*/*")) == 40
+
+
 def test_copies_count_once_without_a_group_per_row(spark, capsys):
     obs = files_of_times(spark, [list(range(130)), [129, 130]])
     obs = obs.unionByName(obs.where("row_idx % 2 = 0"))
