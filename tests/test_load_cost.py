@@ -43,6 +43,16 @@ def test_copies_count_once_without_a_group_per_row(spark, capsys):
     assert sorted(r.n for r in build.shapes.collect()) == [1, 130]
 
 
+def test_statistics_come_from_per_file_tables(spark, capsys):
+    obs = files_of_times(spark, [[1, 2], [2, 4]]).withColumn("deployment", F.when(
+        (F.col("row_idx") == 0) & F.col("file_name").contains("000001-"), F.lit(1)))
+    build = build_archive(obs, attrs_for(spark, obs))
+    stats = stream_stats(build.shapes, build.files, attrs_for(spark, obs))
+    found = stats.first()
+    assert (found.n_rows, found.n_variables, found.total_bytes) == (3, 2, 3 * 16)  # the only row with a deployment is not stored
+    assert "row_idx" not in plan_of(stats, capsys)
+
+
 @pytest.mark.parametrize("part", ["rows", "kept"])
 def test_append_reads_only_what_landed_with_its_files(spark, capsys, tmp_path, part):
     files_of_times(spark, [[1, 2], [2, 4], [5, 6]]).write.parquet(f"{tmp_path}/observations")
