@@ -64,3 +64,12 @@ def test_append_reads_only_what_landed_with_its_files(spark, capsys, tmp_path, p
     assert rows.count() == 3
     plan = plan_of(rows, capsys)
     assert "GreaterThanOrEqual(ingested_at" in plan
+
+
+@pytest.mark.parametrize("copied", [False, True])
+def test_only_rows_of_files_with_copies_are_dealt_out(spark, capsys, copied):
+    obs = files_of_times(spark, [[1, 2], [2, 4]])
+    obs = obs.unionByName(obs.where(F.col("file_name").contains("000000-"))) if copied else obs
+    build = build_archive(obs, attrs_for(spark, obs))
+    assert sorted((r.file_seq, r.row_idx) for r in build.rows.collect()) == [(1, 0), (1, 1), (2, 1)]
+    assert plan_of(build.rows, capsys).count("Arguments: hashpartitioning(") == copied
