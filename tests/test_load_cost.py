@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.builders import STREAM, attrs_for, files_of_times
 from tidemark.operators import storage
 from tidemark.operators.archive import build_archive
-from tidemark.operators.granules import file_summary
+from tidemark.operators.availability import distinct_times
+from tidemark.operators.granules import file_summary, split_by_copies
 from tidemark.operators.stats import stream_stats
 
 
@@ -73,3 +74,12 @@ def test_only_rows_of_files_with_copies_are_dealt_out(spark, capsys, copied):
     build = build_archive(obs, attrs_for(spark, obs))
     assert sorted((r.file_seq, r.row_idx) for r in build.rows.collect()) == [(1, 0), (1, 1), (2, 1)]
     assert plan_of(build.rows, capsys).count("Arguments: hashpartitioning(") == copied
+
+
+def test_times_are_grouped_by_row_only_in_files_with_copies(spark):
+    obs = files_of_times(spark, [[1, 2], [2, 4]])
+    again = obs.where(F.col("file_name").contains("000000-")).withColumn("ingested_at", F.col("ingested_at") + F.expr("interval 1 day"))
+    single, repeated = split_by_copies(obs.unionByName(again.withColumn("time_raw", F.lit(0.0))))
+    assert (single.count(), repeated.count()) == (2, 4)
+    times = distinct_times(obs.unionByName(again.withColumn("time_raw", F.lit(0.0))))
+    assert sorted(times.collect()) == sorted(obs.select(*times.columns).collect())
