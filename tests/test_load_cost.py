@@ -83,3 +83,15 @@ def test_times_are_grouped_by_row_only_in_files_with_copies(spark):
     assert (single.count(), repeated.count()) == (2, 4)
     times = distinct_times(obs.unionByName(again.withColumn("time_raw", F.lit(0.0))))
     assert sorted(times.collect()) == sorted(obs.select(*times.columns).collect())
+
+
+def test_writers_of_many_small_files_share_the_work(spark, tmp_path):
+    rows = spark.range(0, 200_000, 1, 8).select(
+        F.lit(STREAM).alias("stream_id"), F.timestamp_seconds(F.col("id") % 40 * 31 * 86400).alias("time"), F.lit(1).alias("file_seq"),
+        F.col("id").cast("int").alias("row_idx"), F.sha2(F.col("id").cast("string"), 256).alias("value"))
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    storage.write_stream_table(rows, f"{tmp_path}/rows", 100_000, values=5_000_000)
+    written = glob.glob(f"{tmp_path}/rows/*/*/*.parquet")
+    assert len(written) == 40
+    assert len({name.split("/part-")[1][:5] for name in written}) > 1  # the number of the task that wrote it
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == before
