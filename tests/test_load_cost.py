@@ -11,7 +11,7 @@ from tests.builders import STREAM, attrs_for, files_of_times
 from tidemark.operators import storage
 from tidemark.operators.archive import build_archive
 from tidemark.operators.availability import distinct_times
-from tidemark.operators.granules import file_summary, split_by_copies
+from tidemark.operators.granules import distinct_rows, file_summary, row_block, split_by_copies
 from tidemark.operators.stats import stream_stats
 
 
@@ -44,6 +44,16 @@ def test_copies_count_once_without_a_group_per_row(spark, capsys):
     assert sorted(r.n for r in build.shapes.collect()) == [1, 130]
 
 
+def test_rows_of_a_file_combine_before_the_shuffle_wherever_they_lie(spark):
+    obs = files_of_times(spark, [list(range(1100))])
+    assert sorted(r.n for r in obs.groupBy(row_block()).agg(distinct_rows().alias("n")).collect()) == [76, 512, 512]
+    gaps = obs.where("row_idx % 3 = 0")
+    found = file_summary(gaps).first()
+    assert (found.n_rows, found.has_copies) == (367, False)
+    found = file_summary(gaps.unionByName(gaps.where("row_idx = 900"))).first()
+    assert (found.n_rows, found.has_copies) == (367, True)
+
+
 def test_statistics_come_from_per_file_tables(spark, capsys):
     obs = files_of_times(spark, [[1, 2], [2, 4]]).withColumn("deployment", F.when(
         (F.col("row_idx") == 0) & F.col("file_name").contains("000001-"), F.lit(1)))
