@@ -13,6 +13,7 @@ from tidemark.operators.archive import build_archive
 from tidemark.operators.availability import distinct_times
 from tidemark.operators.granules import distinct_rows, file_summary, row_block, split_by_copies
 from tidemark.operators.stats import stream_stats
+from tidemark.plans import loading
 
 
 def plan_of(table, capsys) -> str:
@@ -105,3 +106,13 @@ def test_writers_of_many_small_files_share_the_work(spark, tmp_path):
     assert len(written) == 40
     assert len({name.split("/part-")[1][:5] for name in written}) > 1  # the number of the task that wrote it
     assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == before
+
+
+def test_an_archive_that_is_read_whole_is_stored_in_few_files(spark, monkeypatch, tmp_path):
+    obs = files_of_times(spark, [[1, 2], [40 * 86400, 80 * 86400]])
+    obs.coalesce(1).write.parquet(f"{tmp_path}/observations.parquet")
+    attrs_for(spark, obs).write.parquet(f"{tmp_path}/granule_attrs.parquet")
+    monkeypatch.setattr(loading, "fresh_location", lambda session, label: f"{tmp_path}/{label}")
+    loading.scan_stream_table(spark, str(tmp_path))
+    assert len(glob.glob(f"{tmp_path}/archive/batches/*/*.parquet")) == 1
+    assert not glob.glob(f"{tmp_path}/archive/rows/*")
